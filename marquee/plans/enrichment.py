@@ -335,10 +335,10 @@ def details_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("n_distinct").cast("bigint").alias("n_distinct"))
 
 
-DETAILS_DUPLICATES_SQL = """
-SELECT IMDBID AS imdbid, sum(n) AS n_rows, count(*) AS n_distinct FROM (
-  SELECT IMDBID, count(*) AS n FROM movie_details GROUP BY ALL) GROUP BY IMDBID
-HAVING sum(n) >= 2"""
+DETAILS_DUPLICATES_SQL = f"""
+SELECT IMDBID AS imdbid, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_distinct FROM (
+  SELECT IMDBID, count(*) AS n FROM movie_details GROUP BY {", ".join(R.DETAIL_COLUMNS)})
+GROUP BY IMDBID HAVING sum(n) >= 2"""
 
 _UINT = r"^[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
