@@ -350,3 +350,23 @@ def ambiguous_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_title = pairs.groupBy("title").agg(
         F.count(F.lit(1)).alias("n_keys"), F.array_sort(F.collect_list("title_id")).alias("title_ids"))
     return per_title.where(F.col("n_keys") >= 2)
+
+
+def is_empty(spark: SparkSession, tables_dir: str,
+             tables: tuple[str, ...] = ("title_akas", "catalogue", "movie_details", "api_responses",
+                                        "listing_pages")) -> DataFrame:
+    """Whether each input table has rows; each test reads at most one row."""
+    parts = [read_table(spark, tables_dir, name).limit(1).agg(
+        F.lit(name).alias("table_name"), (F.count(F.lit(1)) == 0).alias("empty")) for name in tables]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+IS_EMPTY_SQL = """
+SELECT 'title_akas' AS table_name, NOT EXISTS (SELECT 1 FROM title_akas) AS empty
+UNION ALL SELECT 'catalogue', NOT EXISTS (SELECT 1 FROM catalogue)
+UNION ALL SELECT 'movie_details', NOT EXISTS (SELECT 1 FROM movie_details)
+UNION ALL SELECT 'api_responses', NOT EXISTS (SELECT 1 FROM api_responses)
+UNION ALL SELECT 'listing_pages', NOT EXISTS (SELECT 1 FROM listing_pages)"""
