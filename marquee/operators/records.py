@@ -9,10 +9,16 @@ from marquee.functions import records as R
 
 
 def with_fields(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``fields`` (decoded map or null) and ``uppers`` (its keys upper-cased)."""
-    fields = R.decode_object(body)
-    return (responses.withColumn("fields", fields)
-            .withColumn("uppers", R.upper_keys(F.col("fields"))))
+    """Add ``fields`` (decoded map or null) and ``uppers`` (its keys upper-cased).
+
+    The body is decoded inside a one-row generator. Filters on the decoded
+    map then stay above the generator instead of being pushed down with the
+    decoding expression copied into every predicate, so each body is parsed
+    once rather than once per condition.
+    """
+    decoded = responses.select(
+        "*", F.inline(F.array(F.struct(R.decode_object(body).alias("fields")))))
+    return decoded.withColumn("uppers", R.upper_keys(F.col("fields")))
 
 
 def json_decode(responses: DataFrame) -> DataFrame:

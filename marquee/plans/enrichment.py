@@ -19,7 +19,7 @@ from marquee.sources.tables import query_scan, read_table
 
 # Requests the lookup service allows per UTC day.
 DAILY_QUOTA = 1000
-# Keys drawn per enrichment round, as in the original enrichment run.
+# Keys drawn per enrichment round.
 ROUND_SIZE = 50
 SAMPLE_SEED = "0"
 
@@ -88,8 +88,8 @@ SELECT title_id, md5('0:' || title_id) AS digest,
 FROM b ORDER BY digest, title_id LIMIT 50"""
 
 
-def backlog_sample_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """An unseeded draw of about 50 rows of the multiset backlog, as the original run did."""
+def backlog_sample_unseeded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An unseeded draw of about 50 rows of the multiset backlog, the classic per-round sample."""
     catalogue, details = _tables(spark, tables_dir, "catalogue", "movie_details")
     backlog = expand_copies(except_all_counts(catalogue, details, "title_id", "IMDBID"), "title_id")
     return sampling.sample_fraction(backlog, ROUND_SIZE)
@@ -281,23 +281,31 @@ FROM api_responses WHERE error IS NOT NULL"""
 
 # ---------------------------------------------------------------- landing details
 
-def earliest_fitting_records(responses: DataFrame, details: DataFrame) -> DataFrame:
-    """Per key, the earliest movie record that fits the details table, for keys not landed yet.
+def first_fitting_per_key(records: DataFrame, details: DataFrame) -> DataFrame:
+    """From decoded movie records, the earliest fitting record per key not landed yet.
 
     Earliest is by ``(requested_at, request_id)``; the choice is a grouped
     minimum over a struct, which combines map-side even for a hot key.
     """
-    records = RO.movie_records(responses).where(F.col("fits"))
     packed = F.struct("requested_at", "request_id", *R.DETAIL_COLUMNS)
-    first = records.groupBy("title_id").agg(F.min(packed).alias("_r"))
+    first = records.where(F.col("fits")).groupBy("title_id").agg(F.min(packed).alias("_r"))
     landed = first.select("title_id", *[F.col(f"_r.{c}").alias(c) for c in R.DETAIL_COLUMNS])
     return new_rows_anti_join(landed, details, "title_id", "IMDBID").select(*R.DETAIL_COLUMNS)
 
 
+def earliest_fitting_records(responses: DataFrame, details: DataFrame) -> DataFrame:
+    """Per key, the earliest movie record that fits the details table, for keys not landed yet."""
+    return first_fitting_per_key(RO.movie_records(responses), details)
+
+
+def misfits(records: DataFrame) -> DataFrame:
+    """Decoded movie records that do not fit the details table, with the offending keys."""
+    return records.where(~F.col("fits")).select("request_id", "title_id", "requested_at", "unknown_keys")
+
+
 def quarantined_records(responses: DataFrame) -> DataFrame:
     """Movie records that do not fit the details table, with the offending keys."""
-    records = RO.movie_records(responses).where(~F.col("fits"))
-    return records.select("request_id", "title_id", "requested_at", "unknown_keys")
+    return misfits(RO.movie_records(responses))
 
 
 def details_to_land(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,21 +315,26 @@ def details_to_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     return earliest_fitting_records(responses, details)
 
 
-def accepted_daily_batches(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split movie records into UTC-day batches, accepted whole or rejected whole.
+def daily_batches(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split decoded movie records into UTC-day batches, accepted whole or rejected whole.
 
     Returns ``(accepted rows with batch_day, rejected days with their unknown
     keys)``. Acceptance is one aggregate per day joined back on the day.
     """
-    records = RO.movie_records(responses).withColumn("batch_day", utc_date("requested_at"))
-    verdict = records.groupBy("batch_day").agg(
+    dated = records.withColumn("batch_day", utc_date("requested_at"))
+    verdict = dated.groupBy("batch_day").agg(
         F.bool_and("fits").alias("accepted"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("unknown_keys")))).alias("unknown_keys"))
-    accepted = records.join(verdict.where(F.col("accepted")).select("batch_day"), "batch_day", "left_semi")
+    accepted = dated.join(verdict.where(F.col("accepted")).select("batch_day"), "batch_day", "left_semi")
     rejected = verdict.where(~F.col("accepted")).select("batch_day", "unknown_keys")
     return accepted.select(*R.DETAIL_COLUMNS, "batch_day"), rejected
 
 
+def accepted_daily_batches(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`daily_batches` of the movie records among raw responses."""
+    return daily_batches(RO.movie_records(responses))
+
+
 # ---------------------------------------------------------------- details table reports
 
 def details_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
