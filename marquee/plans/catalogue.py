@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.keys import is_original, validated_key
 from marquee.functions.text import strip_unicode
-from marquee.functions.times import MICROS_PER_HOUR, utc_midnight_micros
+from marquee.functions.times import MICROS_PER_HOUR, utc_date, utc_midnight_micros
 from marquee.operators import titles as T
 from marquee.operators.sets import new_rows_anti_join
 from marquee.sources.tables import read_table
@@ -161,28 +161,33 @@ def catalogue_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 CATALOGUE_REBUILD_SQL = "WITH" + _VALID_SQL + "\nSELECT title_id, title, src_file FROM kept"
 
 
-def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts at each ingest stage: raw, original, valid, unique and new.
+def stage_count_rows(akas: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``(stage, n_rows)`` for raw, original, valid, unique and new rows of an ingest.
 
-    One scan counts the first three stages with conditional counts; the
-    distinct valid keys are aggregated once and feed the last two.
+    One scan of the raw rows, grouped by validated key with map-side partial
+    counts; one lookup of those keys in the catalogue; one final aggregate.
     """
-    akas = _akas(spark, tables_dir)
-    catalogue = read_table(spark, tables_dir, "catalogue")
     flagged = is_original("isOriginalTitle")
     key = validated_key("titleId")
-    scan = akas.agg(F.count(F.lit(1)).alias("raw"),
-                    F.count_if(flagged).alias("original"),
-                    F.count_if(flagged & key.isNotNull()).alias("valid"))
-    early = scan.select(F.explode(F.array(*[
-        F.struct(F.lit(s).alias("stage"), F.col(s).alias("n_rows"))
-        for s in ("raw", "original", "valid")])).alias("s")).select("s.*")
-    keys = T.original_valid_rows(akas).select("title_id").distinct()
-    unique = keys.agg(F.lit("unique").alias("stage"), F.count(F.lit(1)).alias("n_rows"))
-    new = new_rows_anti_join(keys, catalogue, "title_id").agg(
-        F.lit("new").alias("stage"), F.count(F.lit(1)).alias("n_rows"))
-    return early.unionByName(unique).unionByName(new).select(
-        "stage", F.col("n_rows").cast("bigint").alias("n_rows"))
+    tagged = akas.select(F.when(flagged, key).alias("key"), flagged.alias("orig"))
+    per_key = tagged.groupBy("key").agg(
+        F.count(F.lit(1)).alias("raw"), F.count_if("orig").alias("original"),
+        F.count_if(F.col("orig") & F.col("key").isNotNull()).alias("valid"))
+    stored = catalogue.select(F.col("title_id").alias("key")).distinct().withColumn("stored", F.lit(True))
+    marked = per_key.join(stored, "key", "left")
+    is_unique = F.col("key").isNotNull() & (F.col("valid") > 0)
+    totals = marked.agg(F.sum("raw").alias("raw"), F.sum("original").alias("original"),
+                        F.sum("valid").alias("valid"), F.count_if(is_unique).alias("unique"),
+                        F.count_if(is_unique & F.col("stored").isNull()).alias("new"))
+    stages = ("raw", "original", "valid", "unique", "new")
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("stage"), F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("n_rows"))
+        for name in stages])).alias("s")).select("s.*")
+
+
+def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts at each ingest stage: raw, original, valid, unique and new."""
+    return stage_count_rows(_akas(spark, tables_dir), read_table(spark, tables_dir, "catalogue"))
 
 
 STAGE_COUNTS_SQL = "WITH" + _VALID_SQL + """,
@@ -370,3 +375,53 @@ UNION ALL SELECT 'catalogue', NOT EXISTS (SELECT 1 FROM catalogue)
 UNION ALL SELECT 'movie_details', NOT EXISTS (SELECT 1 FROM movie_details)
 UNION ALL SELECT 'api_responses', NOT EXISTS (SELECT 1 FROM api_responses)
 UNION ALL SELECT 'listing_pages', NOT EXISTS (SELECT 1 FROM listing_pages)"""
+
+
+def catalogue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue keys appended per UTC day, with the running total of keys.
+
+    A key counts on the day of its first stored row; ``n_rows`` counts every
+    row loaded that day, repeats included. The running total is a window over
+    days, one row per calendar day.
+    """
+    catalogue = _catalogue(spark, tables_dir)
+    rows = catalogue.groupBy(utc_date("loaded_at").alias("day")).agg(F.count(F.lit(1)).alias("n_rows"))
+    firsts = catalogue.groupBy("title_id").agg(F.min("loaded_at").alias("first"))
+    new = firsts.groupBy(utc_date("first").alias("day")).agg(F.count(F.lit(1)).alias("n_new_keys"))
+    days = rows.join(new, "day", "full").select(
+        "day", F.coalesce("n_new_keys", F.lit(0)).alias("n_new_keys"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("total_keys", F.sum("n_new_keys").over(running).cast("bigint"))
+
+
+CATALOGUE_GROWTH_SQL = """
+WITH rows AS (SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS day, count(*) AS n_rows FROM catalogue GROUP BY 1),
+new AS (SELECT CAST(timezone('UTC', first) AS DATE) AS day, count(*) AS n_new_keys
+        FROM (SELECT title_id, min(loaded_at) AS first FROM catalogue GROUP BY title_id) GROUP BY 1),
+days AS (SELECT coalesce(r.day, n.day) AS day, coalesce(n.n_new_keys, 0) AS n_new_keys,
+                coalesce(r.n_rows, 0) AS n_rows FROM rows r FULL JOIN new n ON r.day = n.day)
+SELECT day, n_new_keys, n_rows,
+       CAST(sum(n_new_keys) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_keys
+FROM days"""
+
+
+def title_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per validated title key, how many raw rows, distinct titles, regions and languages it has.
+
+    Keys with few alternate titles or many conflicting ones stand out; all
+    raw rows count, original or not. Distinct counts aggregate map-side.
+    """
+    akas = _akas(spark, tables_dir).withColumn("title_id", validated_key("titleId")).where(
+        F.col("title_id").isNotNull())
+    return akas.groupBy("title_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("title").alias("n_titles"),
+        F.count_distinct("region").alias("n_regions"), F.count_distinct("language").alias("n_languages"),
+        F.bool_or(is_original("isOriginalTitle")).alias("has_original"))
+
+
+TITLE_COVERAGE_SQL = r"""
+SELECT k AS title_id, count(*) AS n_rows, count(DISTINCT title) AS n_titles,
+       count(DISTINCT region) AS n_regions, count(DISTINCT language) AS n_languages,
+       bool_or(coalesce(regexp_full_match(isOriginalTitle, ' *\+?0*1 *'), false)) AS has_original
+FROM (SELECT *, regexp_extract(titleId, '^([A-Za-z]{2}\p{Nd}{7,8})\n?$', 1) AS k FROM title_akas)
+WHERE k <> '' GROUP BY k"""

@@ -207,3 +207,29 @@ def listing_match_casefold(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = stored.withColumn("form", loose_form_udf(F.col("stored")))
     matched = listed.join(stored, "form")
     return matched.select("title", "title_id", "n_pages").distinct()
+
+
+def listing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive listings of a title at a cinema.
+
+    A cinema's pages that list something are numbered in fetch order; a run
+    is a maximal stretch of consecutive such pages that all list the title
+    (gaps and islands: page number minus the title's own row number is
+    constant within a run). Windows span one cinema's pages or one
+    (cinema, title) pair, never the whole table.
+    """
+    return title_runs(_listed(spark, tables_dir, ("page_id", "cinema_id", "fetched_at")))
+
+
+def title_runs(listed: DataFrame) -> DataFrame:
+    """Runs of consecutive listing pages per (cinema, title) from listed-title rows."""
+    titles = listed.select("cinema_id", "page_id", "fetched_at", "title").distinct()
+    pages = titles.select("cinema_id", "page_id", "fetched_at").distinct()
+    numbered = pages.withColumn("seq", F.row_number().over(
+        Window.partitionBy("cinema_id").orderBy("fetched_at", "page_id")))
+    shown = titles.join(numbered.select("page_id", "seq"), "page_id")
+    island = F.col("seq") - F.row_number().over(Window.partitionBy("cinema_id", "title").orderBy("seq"))
+    runs = shown.withColumn("island", island).groupBy("cinema_id", "title", "island").agg(
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_pages"))
+    return runs.select("cinema_id", "title", "first_seen", "last_seen", "n_pages")

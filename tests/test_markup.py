@@ -63,3 +63,32 @@ def test_spark_operator_numbers_pages_independently(spark):
     assert elements == {(1, 1, 0), (1, 2, 0), (2, 1, 0), (2, 2, 1), (3, 1, 0)}
     listed = sorted(tuple(r) for r in listed_titles(pages).collect())
     assert listed == [(1, 1, 1, "A  b"), (1, 1, 2, "A  b"), (2, 1, 1, "x"), (2, 1, 2, "x")]
+
+
+def test_title_runs_match_a_plain_python_walk(spark):
+    import datetime as dt
+    import random
+
+    from marquee.plans.listings import title_runs
+    rng = random.Random(7)
+    rows, page = [], 0
+    for cinema in (1, 2):
+        for day in range(12):
+            page += 1
+            shown = [t for t in "ABCD" if rng.random() < 0.6] or ["A"]
+            for pos, title in enumerate(shown + shown[:1], start=1):  # a repeated title on the page
+                rows.append((page, cinema, dt.datetime(2024, 1, 1 + day), pos, title))
+    listed = spark.createDataFrame(rows, "page_id long, cinema_id int, fetched_at timestamp, pos int, title string")
+    expected = set()
+    for cinema in (1, 2):
+        pages = sorted({(r[2], r[0]) for r in rows if r[1] == cinema})
+        for title in "ABCD":
+            run = []
+            for fetched, pid in pages + [(None, None)]:
+                if pid is not None and any(r[0] == pid and r[4] == title for r in rows):
+                    run.append(fetched)
+                elif run:
+                    expected.add((cinema, title, run[0], run[-1], len(run)))
+                    run = []
+    got = {tuple(r) for r in title_runs(listed).collect()}
+    assert got == expected

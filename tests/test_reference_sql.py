@@ -29,6 +29,8 @@ CASES = [
     (catalogue.catalogue_duplicates, catalogue.CATALOGUE_DUPLICATES_SQL),
     (catalogue.catalogue_from_files, catalogue.CATALOGUE_REBUILD_SQL),
     (catalogue.is_empty, catalogue.IS_EMPTY_SQL),
+    (catalogue.catalogue_growth, catalogue.CATALOGUE_GROWTH_SQL),
+    (catalogue.title_coverage, catalogue.TITLE_COVERAGE_SQL),
     (enrichment.backlog_except_all, enrichment.BACKLOG_EXCEPT_ALL_SQL),
     (enrichment.sample_bernoulli, enrichment.SAMPLE_BERNOULLI_SQL),
     (enrichment.sample_exact, enrichment.SAMPLE_EXACT_SQL),
