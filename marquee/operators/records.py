@@ -86,3 +86,18 @@ def movie_records(responses: DataFrame) -> DataFrame:
     return decoded.select("request_id", "title_id", "requested_at",
                           *R.detail_values(F.col("fields"), uppers),
                           R.fits_details(uppers).alias("fits"), unknown.alias("unknown_keys"))
+
+
+def upper_case_columns(records: DataFrame) -> DataFrame:
+    """Upper-case a batch's top-level column names; colliding names stop the batch.
+
+    Raises before anything is written, naming every group of columns that
+    upper-case alike (such as ``Type`` and ``type``).
+    """
+    groups: dict[str, list[str]] = {}
+    for name in records.columns:
+        groups.setdefault(name.upper(), []).append(name)
+    collisions = {upper: names for upper, names in groups.items() if len(names) > 1}
+    if collisions:
+        raise ValueError(f"columns collide once upper-cased: {collisions}")
+    return records.toDF(*[c.upper() for c in records.columns])

@@ -441,6 +441,9 @@ def movie_keys(details: DataFrame, responses: DataFrame) -> DataFrame:
     return details.select(F.col("IMDBID").alias("title_id")).unionByName(answered).distinct()
 
 
+_OBJECT_BODY_SQL = "CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END"
+
+
 def movie_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue keys known to be movies, each with its earliest stored title."""
     catalogue, details, responses = _tables(spark, tables_dir, "catalogue", "movie_details",
@@ -449,3 +452,24 @@ def movie_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return earliest_row_per_key(movies).select("title_id", "title")
 
 
+
+
+MOVIE_CATALOGUE_SQL = f"""
+WITH movies AS (
+  SELECT IMDBID AS title_id FROM movie_details
+  UNION SELECT title_id FROM api_responses
+  WHERE status_code = 200 AND json_extract_string({_OBJECT_BODY_SQL}, '$.Type') = 'movie')
+SELECT title_id, title FROM (
+  SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY loaded_at, title IS NULL, title) AS rn
+  FROM catalogue WHERE title_id IN (SELECT title_id FROM movies)) WHERE rn = 1"""
+
+SETTLED_KEYS_SQL = f"""
+SELECT title_id, min(requested_at) AS settled_at,
+       CASE WHEN bool_or(coalesce(json_extract_string(body, '$.Type') = 'movie', false))
+            THEN 'movie' ELSE 'other' END AS outcome
+FROM api_responses WHERE status_code = 200 AND {_OBJECT_BODY_SQL} IS NOT NULL
+GROUP BY title_id"""
+
+TYPE_FILTER_SQL = f"""
+SELECT request_id, title_id, body FROM api_responses
+WHERE json_extract_string({_OBJECT_BODY_SQL}, '$.Type') = 'movie'"""

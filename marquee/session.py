@@ -22,6 +22,9 @@ def build_session(master: str | None = None, app_name: str = "marquee",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Pages and response bodies are large strings: bound Python batches by
+        # bytes as well as rows, so 10,000 pages never make one 200 MB batch.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
         # The lookup jobs have side effects; a speculative copy would repeat requests.
         "spark.speculation": "false",
     }

@@ -8,11 +8,10 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-from marquee.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from marquee.session import build_session
     session = build_session("local[8]", app_name="marquee-tests", shuffle_partitions=8,
                             extra={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")

@@ -142,3 +142,11 @@ def test_movie_records_flag_unknown_and_colliding_keys(spark):
         "requested_at", F.to_timestamp("requested_at"))
     got = {r.title_id: (r.fits, list(r.unknown_keys)) for r in RO.movie_records(df).collect()}
     assert got == {"a": (True, []), "b": (False, ["TRAILER"]), "c": (False, ["TYPE"])}
+
+
+def test_upper_case_columns_names_collisions(spark):
+    df = spark.createDataFrame([("a", "b", "c")], "Title string, Type string, imdbID string")
+    assert RO.upper_case_columns(df).columns == ["TITLE", "TYPE", "IMDBID"]
+    clash = spark.createDataFrame([("a", "b")], "Type string, type string")
+    with pytest.raises(ValueError, match="Type"):
+        RO.upper_case_columns(clash)

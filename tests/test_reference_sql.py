@@ -37,6 +37,9 @@ CASES = [
     (enrichment.quota_fetch_plan, enrichment.QUOTA_FETCH_PLAN_SQL),
     (enrichment.query_scan_details, enrichment.QUERY_SCAN_SQL),
     (enrichment.retry_candidates, enrichment.RETRY_CANDIDATES_SQL),
+    (enrichment.movie_catalogue, enrichment.MOVIE_CATALOGUE_SQL),
+    (enrichment.settled_keys, enrichment.SETTLED_KEYS_SQL),
+    (enrichment.type_filter, enrichment.TYPE_FILTER_SQL),
     (enrichment.daily_request_usage, enrichment.DAILY_REQUEST_USAGE_SQL),
     (enrichment.credential_redaction, enrichment.CREDENTIAL_REDACTION_SQL),
     (enrichment.details_duplicates, enrichment.DETAILS_DUPLICATES_SQL),
