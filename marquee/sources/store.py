@@ -95,3 +95,20 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, root: str) ->
     else:
         spark.sql(f"CREATE TABLE {_quote(table)} USING parquet LOCATION '{location}'")
     return location
+
+
+def append_evolving(spark: SparkSession, df: DataFrame, table: str) -> list[str]:
+    """Append to ``table``, first adding any input column the table lacks.
+
+    New columns are added with ``ALTER TABLE ... ADD COLUMNS``; rows stored
+    before read them as null. Columns still bind by name ignoring case.
+    Returns the names of the columns added.
+    """
+    target_lower = {f.name.lower() for f in spark.table(table).schema.fields}
+    added = [f for f in df.schema.fields if f.name.lower() not in target_lower]
+    if added:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {_quote(table)} ADD COLUMNS ({columns})")
+        spark.catalog.refreshTable(table)
+    append_strict(spark, df, table)
+    return [f.name for f in added]

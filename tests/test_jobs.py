@@ -160,3 +160,28 @@ def test_listing_stream_extracts_each_page_once(spark, tmp_dir):
         jobs.listings_stream(spark, landing + "/*", LISTING_PAGES, out, cp).awaitTermination()
     got = sorted((r.page_id, r.pos, r.title) for r in spark.read.parquet(out).collect())
     assert got == [(1, 1, "A"), (2, 1, "B"), (2, 2, "B")]
+
+
+def test_enrichment_rounds_store_answers_and_land_movies(spark, tmp_dir):
+    catalogue = spark.range(1, 9).select(F.format_string("tt%07d", "id").alias("title_id"),
+                                         F.lit("t").alias("title"), F.lit(T0).alias("loaded_at"))
+    cat_table = _table(spark, tmp_dir, catalogue)
+    details = _table(spark, tmp_dir, spark.createDataFrame([], MOVIE_DETAILS))
+    responses = _table(spark, tmp_dir, spark.createDataFrame([], API_RESPONSES))
+    first = fetching.enrich_backlog(spark, cat_table, details, responses, ReplayByKey(), tmp_dir, n=3, rate=None)
+    assert first.count() == 3 and spark.table(responses).count() == 3
+    second = fetching.enrich_backlog(spark, cat_table, details, responses, ReplayByKey(), tmp_dir, n=3, rate=None)
+    asked = [r.title_id for r in first.collect()] + [r.title_id for r in second.collect()]
+    settled_first = {r.title_id for r in first.collect() if r.status_code == 200}
+    assert not settled_first & {r.title_id for r in second.collect()}
+    landed = {r.IMDBID for r in spark.table(details).collect()}
+    assert landed == {k for k in asked if int(k[2:]) % 2 == 0 and not k.endswith("1")}
+    assert spark.table(responses).select("request_id").distinct().count() == 6
+
+
+def test_evolving_append_adds_new_columns(spark, tmp_dir):
+    table = _table(spark, tmp_dir, spark.createDataFrame([("a", "1999")], "TITLE string, YEAR string"))
+    added = store.append_evolving(spark, spark.createDataFrame([("b", "t.mp4")], "TITLE string, TRAILER string"), table)
+    assert added == ["TRAILER"]
+    assert spark.table(table).columns == ["TITLE", "YEAR", "TRAILER"]
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [("a", "1999", None), ("b", None, "t.mp4")]
