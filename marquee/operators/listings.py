@@ -14,26 +14,12 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from marquee.functions.markup import select_elements
 from marquee.functions.text import strip_unicode
+from marquee.operators.parallelism import spread
 
 LISTING_TAG = "div"
 LISTING_CLASS = "poster__footer"
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Spread a batch of pages over at least as many tasks as there are cores.
-
-    Parsing is CPU-bound Python, and a small pages file is a single scan
-    split. Large inputs already have enough splits and are left unshuffled;
-    streams are left as they are.
-    """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores)
-
-
 def select_page_elements(pages: DataFrame, carry: list[str], html: str = "html",
                          tag: str = LISTING_TAG, class_token: str = LISTING_CLASS) -> DataFrame:
     """One row per matching element: the ``carry`` columns, ``pos``, ``depth``, ``text``.
@@ -42,7 +28,7 @@ def select_page_elements(pages: DataFrame, carry: list[str], html: str = "html",
     matches of a page from 1 in start-tag order.
     """
     source = pages.select(*carry, html).where(F.col(html).isNotNull() & (F.length(html) > 0))
-    source = _spread(source)
+    source = spread(source)
     carried = [f for f in source.schema.fields if f.name in carry]
     out_schema = StructType(carried + [StructField("pos", IntegerType(), False),
                                        StructField("depth", IntegerType(), False),

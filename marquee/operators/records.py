@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import records as R
+from marquee.operators.parallelism import spread
 
 
 def with_fields(responses: DataFrame, body: str = "body") -> DataFrame:
@@ -16,7 +17,7 @@ def with_fields(responses: DataFrame, body: str = "body") -> DataFrame:
     decoding expression copied into every predicate, so each body is parsed
     once rather than once per condition.
     """
-    decoded = responses.select(
+    decoded = spread(responses).select(
         "*", F.inline(F.array(F.struct(R.decode_object(body).alias("fields")))))
     return decoded.withColumn("uppers", R.upper_keys(F.col("fields")))
 
@@ -24,7 +25,7 @@ def with_fields(responses: DataFrame, body: str = "body") -> DataFrame:
 def json_decode(responses: DataFrame) -> DataFrame:
     """``request_id, malformed, fields`` for every response."""
     fields = R.decode_object("body")
-    return responses.select("request_id", fields.isNull().alias("malformed"),
+    return spread(responses).select("request_id", fields.isNull().alias("malformed"),
                             fields.alias("fields"))
 
 
@@ -32,7 +33,7 @@ def type_filter(responses: DataFrame, wanted: str = "movie") -> DataFrame:
     """Responses whose JSON object body has "Type" exactly ``wanted``; status not checked."""
     fields = R.decode_object("body")
     is_wanted = F.coalesce(F.try_element_at(fields, F.lit("Type")) == F.lit(wanted), F.lit(False))
-    return responses.where(is_wanted)
+    return spread(responses).where(is_wanted)
 
 
 def records_to_table(responses: DataFrame, keep: tuple[str, ...] = ("request_id", "title_id")) -> DataFrame:

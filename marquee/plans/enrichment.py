@@ -13,6 +13,7 @@ from marquee.functions.keys import request_url
 from marquee.functions.times import utc_date
 from marquee.operators import records as RO
 from marquee.operators import sampling
+from marquee.operators.parallelism import spread
 from marquee.operators.sets import except_all_counts, expand_copies, new_rows_anti_join
 from marquee.plans.catalogue import earliest_row_per_key
 from marquee.sources.tables import query_scan, read_table
@@ -150,7 +151,8 @@ QUERY_SCAN_SQL = "SELECT IMDBID AS titleId FROM movie_details"
 # ---------------------------------------------------------------- stored responses
 
 def _responses(spark, tables_dir):
-    return read_table(spark, tables_dir, "api_responses")
+    """The stored responses, spread over the cores: every job here decodes bodies."""
+    return spread(read_table(spark, tables_dir, "api_responses"))
 
 
 def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
