@@ -185,3 +185,27 @@ def test_evolving_append_adds_new_columns(spark, tmp_dir):
     assert added == ["TRAILER"]
     assert spark.table(table).columns == ["TITLE", "YEAR", "TRAILER"]
     assert sorted(tuple(r) for r in spark.table(table).collect()) == [("a", "1999", None), ("b", None, "t.mp4")]
+
+
+def test_replayed_batch_appends_nothing_twice(spark, tmp_dir):
+    rows = [("tt0000001", "a", "1", "f1", 1, T0), ("tt0000002", "b", "1", "f2", 1, T0 + dt.timedelta(days=1))]
+    akas = _akas(spark, rows)
+    landing = os.path.join(tmp_dir, "landing")
+    for i, name in enumerate(["f1", "f2"]):
+        path = os.path.join(landing, f"file{i}")
+        akas.where(F.col("src_file") == name).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    table = _table(spark, tmp_dir, spark.createDataFrame([], CATALOGUE))
+    log_dir, cp = os.path.join(tmp_dir, "log"), os.path.join(tmp_dir, "cp")
+    jobs.catalogue_ingest_stream(spark, landing + "/*", TITLE_AKAS, table, log_dir, cp).awaitTermination()
+    assert spark.table(table).count() == 2
+    # Simulate a stop after the last batch appended but before it was committed.
+    commits = sorted(os.listdir(os.path.join(cp, "commits")), key=lambda n: (len(n), n))
+    last = [n for n in commits if not n.startswith(".")][-1]
+    os.remove(os.path.join(cp, "commits", last))
+    checksum = os.path.join(cp, "commits", f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    jobs.catalogue_ingest_stream(spark, landing + "/*", TITLE_AKAS, table, log_dir, cp).awaitTermination()
+    assert sorted(r.title_id for r in spark.table(table).collect()) == ["tt0000001", "tt0000002"]
