@@ -209,3 +209,13 @@ def test_replayed_batch_appends_nothing_twice(spark, tmp_dir):
         os.remove(checksum)
     jobs.catalogue_ingest_stream(spark, landing + "/*", TITLE_AKAS, table, log_dir, cp).awaitTermination()
     assert sorted(r.title_id for r in spark.table(table).collect()) == ["tt0000001", "tt0000002"]
+
+
+def test_quarantine_appends_rejected_rows_with_reasons(spark, tmp_dir):
+    from marquee.sources.tables import REJECTS
+    akas = _akas(spark, [("tt0000001", "kept", "1", "f1", 1, T0), ("tt0000001", "again", "1", "f1", 2, T0),
+                         ("bad", "x", "1", "f1", 3, T0), ("tt0000002", "y", "0", "f1", 4, T0)])
+    table = _table(spark, tmp_dir, spark.createDataFrame([], REJECTS))
+    stored = loading.quarantine_rejects(spark, akas, table)
+    assert sorted((r.line_no, r.reason) for r in stored.collect()) == [
+        (2, "duplicate"), (3, "invalid_key"), (4, "not_original")]
