@@ -59,6 +59,7 @@ def _responses(spark, rows):
         API_RESPONSES)
 
 
+# A movie answer made up for the test.
 MOVIE = '{"Title":"%s","Type":"movie","imdbID":"%s","Ratings":[{"Source":"a","Value":"7/10"}]}'
 
 

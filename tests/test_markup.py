@@ -6,6 +6,9 @@ from marquee.functions.markup import select_elements
 from marquee.operators.listings import listed_titles, select_page_elements
 
 
+# All pages below are made-up markup for the test.
+
+
 def texts(html):
     return [t for _, _, t in select_elements(html)]
 

@@ -92,6 +92,7 @@ def test_key_reports_match_python(spark, data_root):
                 enrichment.key_case_collisions(spark, folder).collect()} == collisions
 
 
+# Response bodies made up for the test, including deliberately broken ones.
 BODIES = [
     ('{"a":"1"}', {"a": "1"}),
     ('  {"R":[{"S":"x"}], "n": 1.50, "b": true, "z": null}\n', {"R": '[{"S":"x"}]', "n": "1.5", "b": "true", "z": None}),
