@@ -9,15 +9,16 @@ from marquee.functions import records as R
 from marquee.operators.parallelism import spread
 
 
-def with_fields(responses: DataFrame, body: str = "body") -> DataFrame:
+def with_fields(responses: DataFrame, body: str = "body", spread_rows: bool = True) -> DataFrame:
     """Add ``fields`` (decoded map or null) and ``uppers`` (its keys upper-cased).
 
     The body is decoded inside a one-row generator. Filters on the decoded
     map then stay above the generator instead of being pushed down with the
     decoding expression copied into every predicate, so each body is parsed
-    once rather than once per condition.
+    once rather than once per condition. ``spread_rows`` spreads a table
+    with fewer splits than cores first (see :func:`spread`).
     """
-    decoded = spread(responses).select(
+    decoded = (spread(responses) if spread_rows else responses).select(
         "*", F.inline(F.array(F.struct(R.decode_object(body).alias("fields")))))
     return decoded.withColumn("uppers", R.upper_keys(F.col("fields")))
 
