@@ -152,38 +152,55 @@ FROM listing_pages GROUP BY 1, 2"""
 
 
 def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Titles added or dropped at each cinema between consecutive listing pages.
+    """Titles added or dropped at each cinema between consecutive listing pages."""
+    return title_changes(_listed(spark, tables_dir, ("page_id", "cinema_id", "fetched_at")))
 
-    Only pages that list something count. Each page is linked to the previous
-    counting page of its cinema by a window over page ids alone (no html),
-    then the two title sets are compared with anti-joins.
+
+def title_changes(listed: DataFrame) -> DataFrame:
+    """Per cinema, titles that appear or disappear from one listing page to the next.
+
+    Only pages that list something count. The parsed rows are used once:
+    a dense rank numbers each cinema's pages in fetch order, and per
+    (cinema, title) the previous and next page numbers where the title
+    appears tell whether it was added on this page or dropped on the next;
+    the next page's id and time come from a RANGE frame one page ahead.
+    Both kinds of change come out of the same pass.
     """
-    listed = _listed(spark, tables_dir, ("page_id", "cinema_id", "fetched_at"))
     titles = listed.select("cinema_id", "page_id", "fetched_at", "title").distinct()
-    pages = titles.select("cinema_id", "page_id", "fetched_at").distinct()
-    order = Window.partitionBy("cinema_id").orderBy("fetched_at", "page_id")
-    links = pages.select("cinema_id", "page_id", "fetched_at",
-                         F.lag("page_id").over(order).alias("prev_page_id")).where(
-        F.col("prev_page_id").isNotNull())
-    current = titles.select("page_id", "title")
-    added = (links.join(current, "page_id")
-             .join(current.withColumnRenamed("page_id", "prev_page_id"), ["prev_page_id", "title"],
-                   "left_anti")
-             .withColumn("change", F.lit("added")))
-    dropped = (links.join(current.withColumnRenamed("page_id", "prev_page_id"), "prev_page_id")
-               .join(current, ["page_id", "title"], "left_anti")
-               .withColumn("change", F.lit("dropped")))
-    columns = ["cinema_id", "page_id", "fetched_at", "title", "change"]
-    return added.select(*columns).unionByName(dropped.select(*columns))
+    cinema = Window.partitionBy("cinema_id")
+    seq = F.dense_rank().over(cinema.orderBy("fetched_at", "page_id"))
+    numbered = titles.withColumn("seq", seq)
+    ahead = cinema.orderBy("seq").rangeBetween(1, 1)
+    per_title = Window.partitionBy("cinema_id", "title").orderBy("seq")
+    marked = numbered.select(
+        "cinema_id", "page_id", "fetched_at", "title", "seq",
+        F.max("seq").over(cinema).alias("last_seq"),
+        F.lag("seq").over(per_title).alias("prev_seq"),
+        F.lead("seq").over(per_title).alias("next_seq"),
+        F.first("page_id").over(ahead).alias("next_page_id"),
+        F.first("fetched_at").over(ahead).alias("next_fetched_at"))
+    is_added = (F.col("seq") > 1) & (F.coalesce(F.col("prev_seq"), F.lit(0)) != F.col("seq") - 1)
+    is_dropped = (F.col("seq") < F.col("last_seq")) & (F.coalesce(F.col("next_seq"), F.lit(-1)) != F.col("seq") + 1)
+    added = F.when(is_added, F.struct(F.col("page_id"), F.col("fetched_at"), F.lit("added").alias("change")))
+    dropped = F.when(is_dropped, F.struct(F.col("next_page_id").alias("page_id"),
+                                          F.col("next_fetched_at").alias("fetched_at"),
+                                          F.lit("dropped").alias("change")))
+    events = F.filter(F.array(added, dropped), lambda e: e.isNotNull())
+    exploded = marked.select("cinema_id", "title", F.explode(events).alias("e"))
+    return exploded.select("cinema_id", "e.page_id", "e.fetched_at", "title", "e.change")
 
 
 def top_rated_now_playing(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
-    """For each cinema's latest listing, its five best-rated matched films."""
+    """For each cinema's latest listing, its five best-rated matched films.
+
+    The latest listing page of a cinema is found with a window over the
+    parsed rows themselves, so pages are parsed once.
+    """
     listed = _listed(spark, tables_dir, ("page_id", "cinema_id", "fetched_at"))
-    latest = listed.groupBy("cinema_id").agg(F.max(F.struct("fetched_at", "page_id")).alias("_p")).select(
-        "cinema_id", F.col("_p.page_id").alias("page_id"))
-    shown = listed.join(latest, ["cinema_id", "page_id"], "left_semi").select(
-        "cinema_id", "page_id", "title").distinct()
+    latest = F.max(F.struct("fetched_at", "page_id")).over(Window.partitionBy("cinema_id"))
+    shown = (listed.withColumn("_latest", latest)
+             .where(F.col("_latest.page_id") == F.col("page_id"))
+             .select("cinema_id", "page_id", "title").distinct())
     candidates = catalogue_titles(read_table(spark, tables_dir, "catalogue"))
     typed = typed_details(read_table(spark, tables_dir, "movie_details"))
     ratings = typed.groupBy("imdbid").agg(F.max("imdb_rating").alias("imdb_rating")).where(
@@ -214,22 +231,24 @@ def listing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A cinema's pages that list something are numbered in fetch order; a run
     is a maximal stretch of consecutive such pages that all list the title
-    (gaps and islands: page number minus the title's own row number is
-    constant within a run). Windows span one cinema's pages or one
+    (gaps and islands). Windows span one cinema's rows or one
     (cinema, title) pair, never the whole table.
     """
     return title_runs(_listed(spark, tables_dir, ("page_id", "cinema_id", "fetched_at")))
 
 
 def title_runs(listed: DataFrame) -> DataFrame:
-    """Runs of consecutive listing pages per (cinema, title) from listed-title rows."""
+    """Runs of consecutive listing pages per (cinema, title) from listed-title rows.
+
+    The parsed rows are used once: a dense rank numbers each cinema's pages
+    in fetch order, and page number minus the title's own row number is
+    constant within a run (gaps and islands).
+    """
     titles = listed.select("cinema_id", "page_id", "fetched_at", "title").distinct()
-    pages = titles.select("cinema_id", "page_id", "fetched_at").distinct()
-    numbered = pages.withColumn("seq", F.row_number().over(
-        Window.partitionBy("cinema_id").orderBy("fetched_at", "page_id")))
-    shown = titles.join(numbered.select("page_id", "seq"), "page_id")
+    seq = F.dense_rank().over(Window.partitionBy("cinema_id").orderBy("fetched_at", "page_id"))
+    numbered = titles.withColumn("seq", seq)
     island = F.col("seq") - F.row_number().over(Window.partitionBy("cinema_id", "title").orderBy("seq"))
-    runs = shown.withColumn("island", island).groupBy("cinema_id", "title", "island").agg(
+    runs = numbered.withColumn("island", island).groupBy("cinema_id", "title", "island").agg(
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
         F.count(F.lit(1)).alias("n_pages"))
     return runs.select("cinema_id", "title", "first_seen", "last_seen", "n_pages")
