@@ -9,8 +9,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "marquee",
-                  shuffle_partitions: int = 200, extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with AQE on, UTC time and no web UI."""
+                  shuffle_partitions: int = 2000, extra: dict | None = None) -> SparkSession:
+    """Build (or reuse) a session with AQE on, UTC time and no web UI.
+
+    The default of 2000 shuffle partitions suits a large cluster: a shuffle
+    of the full title table gets partitions of about the advisory size, and
+    adaptive execution coalesces the many small shuffles back down and splits
+    skewed join partitions. Local runs pass a number near the core count.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -19,6 +25,7 @@ def build_session(master: str | None = None, app_name: str = "marquee",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
