@@ -220,3 +220,28 @@ def test_quarantine_appends_rejected_rows_with_reasons(spark, tmp_dir):
     stored = loading.quarantine_rejects(spark, akas, table)
     assert sorted((r.line_no, r.reason) for r in stored.collect()) == [
         (2, "duplicate"), (3, "invalid_key"), (4, "not_original")]
+
+
+def test_details_stream_lands_once_across_a_replay(spark, tmp_dir):
+    responses = _responses(spark, [
+        (1, "tt1", 1, 200, MOVIE % ("first", "tt1")), (2, "tt1", 30, 200, MOVIE % ("later", "tt1")),
+        (3, "tt2", 30, 200, MOVIE % ("second", "tt2")), (4, "tt3", 30, 200, '{"Type":"movie","Trailer":"x"}')])
+    landing = os.path.join(tmp_dir, "landing")
+    for i, ids in enumerate([[1], [2, 3, 4]]):
+        path = os.path.join(landing, f"day{i}")
+        responses.where(F.col("request_id").isin(ids)).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    table = _table(spark, tmp_dir, spark.createDataFrame([], MOVIE_DETAILS))
+    args = (spark, landing + "/*", API_RESPONSES, table, os.path.join(tmp_dir, "landed"),
+            os.path.join(tmp_dir, "quarantine"), os.path.join(tmp_dir, "cp"))
+    jobs.details_land_stream(*args).awaitTermination()
+    commits = os.path.join(tmp_dir, "cp", "commits")
+    last = sorted((n for n in os.listdir(commits) if not n.startswith(".")), key=int)[-1]
+    os.remove(os.path.join(commits, last))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    jobs.details_land_stream(*args).awaitTermination()
+    assert sorted((r.IMDBID, r.TITLE) for r in spark.table(table).collect()) == [("tt1", "first"), ("tt2", "second")]
+    quarantined = spark.read.parquet(os.path.join(tmp_dir, "quarantine"))
+    assert [r.title_id for r in quarantined.collect()] == ["tt3"]
