@@ -475,3 +475,37 @@ GROUP BY title_id"""
 TYPE_FILTER_SQL = f"""
 SELECT request_id, title_id, body FROM api_responses
 WHERE json_extract_string({_OBJECT_BODY_SQL}, '$.Type') = 'movie'"""
+
+
+def rating_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose stored movie answers disagree on imdbRating or imdbVotes.
+
+    One row per distinct (key, rating text, votes text) among status-200
+    movie answers, with how often and when it was answered, for keys answered
+    with two or more different pairs: a sign of rating drift between requests.
+    Only grouped aggregates are used, so a key requested very often is
+    combined map-side rather than sorted in one task.
+    """
+    decoded = RO.with_fields(_responses(spark, tables_dir))
+    fields = F.col("fields")
+    movies = decoded.where((F.col("status_code") == 200) & fields.isNotNull() & R.is_movie(fields))
+    values = movies.select("title_id", "requested_at",
+                           F.try_element_at(fields, F.lit("imdbRating")).alias("imdb_rating"),
+                           F.try_element_at(fields, F.lit("imdbVotes")).alias("imdb_votes"))
+    variants = values.groupBy("title_id", "imdb_rating", "imdb_votes").agg(
+        F.count(F.lit(1)).alias("n_answers"), F.min("requested_at").alias("first_seen"),
+        F.max("requested_at").alias("last_seen"))
+    drifting = variants.groupBy("title_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return variants.join(drifting.select("title_id"), "title_id", "left_semi")
+
+
+RATING_VARIANTS_SQL = f"""
+WITH m AS (
+  SELECT title_id, requested_at, json_extract_string(b, '$.imdbRating') AS imdb_rating,
+         json_extract_string(b, '$.imdbVotes') AS imdb_votes
+  FROM (SELECT *, {_OBJECT_BODY_SQL} AS b FROM api_responses)
+  WHERE status_code = 200 AND json_extract_string(b, '$.Type') = 'movie'),
+v AS (SELECT title_id, imdb_rating, imdb_votes, count(*) AS n_answers,
+             min(requested_at) AS first_seen, max(requested_at) AS last_seen
+      FROM m GROUP BY title_id, imdb_rating, imdb_votes)
+SELECT * FROM v WHERE title_id IN (SELECT title_id FROM v GROUP BY title_id HAVING count(*) >= 2)"""

@@ -151,3 +151,22 @@ def test_upper_case_columns_names_collisions(spark):
     clash = spark.createDataFrame([("a", "b")], "Type string, type string")
     with pytest.raises(ValueError, match="Type"):
         RO.upper_case_columns(clash)
+
+
+def test_rating_variants_report_drifting_keys(spark, tmp_path):
+    import datetime as dt
+    from marquee.sources.tables import API_RESPONSES
+    t0 = dt.datetime(2024, 1, 1)
+    # Answers made up for the test: tt1 drifts, tt2 is stable, tt3 is not a movie.
+    body = '{"Type":"%s","imdbRating":"%s","imdbVotes":"%s"}'
+    rows = [(1, "tt1", "u", t0, 200, body % ("movie", "7.1", "100"), None),
+            (2, "tt1", "u", t0 + dt.timedelta(days=3), 200, body % ("movie", "7.2", "150"), None),
+            (3, "tt1", "u", t0 + dt.timedelta(days=5), 200, body % ("movie", "7.2", "150"), None),
+            (4, "tt2", "u", t0, 200, body % ("movie", "6.0", "10"), None),
+            (5, "tt2", "u", t0 + dt.timedelta(days=1), 200, body % ("movie", "6.0", "10"), None),
+            (6, "tt3", "u", t0, 200, body % ("series", "1.0", "1"), None),
+            (7, "tt3", "u", t0, 200, body % ("series", "2.0", "1"), None)]
+    spark.createDataFrame(rows, API_RESPONSES).write.parquet(str(tmp_path / "api_responses.parquet"))
+    got = sorted(tuple(r) for r in enrichment.rating_variants(spark, str(tmp_path)).collect())
+    assert got == [("tt1", "7.1", "100", 1, t0, t0),
+                   ("tt1", "7.2", "150", 2, t0 + dt.timedelta(days=3), t0 + dt.timedelta(days=5))]
