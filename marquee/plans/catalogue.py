@@ -425,3 +425,41 @@ SELECT k AS title_id, count(*) AS n_rows, count(DISTINCT title) AS n_titles,
        bool_or(coalesce(regexp_full_match(isOriginalTitle, ' *\+?0*1 *'), false)) AS has_original
 FROM (SELECT *, regexp_extract(titleId, '^([A-Za-z]{2}\p{Nd}{7,8})\n?$', 1) AS k FROM title_akas)
 WHERE k <> '' GROUP BY k"""
+
+
+def ingest_order_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose catalogue title depends on the order files are ingested in.
+
+    For each validated original key, the first row in file order (``src_file,
+    line_no``: a rebuild from all files) is compared with the first row in
+    landing order (``landed_at, src_file, line_no``: incremental ingest as
+    files arrive). Keys where the two differ in title or source file are
+    listed; late-landing files are the usual cause. Both firsts come from one
+    grouped aggregate over one scan.
+    """
+    valid = T.original_valid_rows(_akas(spark, tables_dir))
+    firsts = valid.groupBy("title_id").agg(
+        F.min(F.struct("src_file", "line_no", "title")).alias("_f"),
+        F.min(F.struct("landed_at", "src_file", "line_no", "title")).alias("_l"))
+    out = firsts.select(
+        "title_id",
+        F.col("_f.title").alias("file_order_title"), F.col("_f.src_file").alias("file_order_src"),
+        F.col("_l.title").alias("landing_order_title"), F.col("_l.src_file").alias("landing_order_src"))
+    return out.where(~F.col("file_order_title").eqNullSafe(F.col("landing_order_title"))
+                     | (F.col("file_order_src") != F.col("landing_order_src")))
+
+
+INGEST_ORDER_CONFLICTS_SQL = r"""
+WITH valid AS (
+  SELECT *, regexp_extract(titleId, '^([A-Za-z]{2}\p{Nd}{7,8})\n?$', 1) AS k
+  FROM title_akas WHERE regexp_full_match(isOriginalTitle, ' *\+?0*1 *')),
+f AS (SELECT k, title, src_file FROM (
+        SELECT *, row_number() OVER (PARTITION BY k ORDER BY src_file, line_no) AS rn
+        FROM valid WHERE k <> '') WHERE rn = 1),
+l AS (SELECT k, title, src_file FROM (
+        SELECT *, row_number() OVER (PARTITION BY k ORDER BY landed_at, src_file, line_no) AS rn
+        FROM valid WHERE k <> '') WHERE rn = 1)
+SELECT f.k AS title_id, f.title AS file_order_title, f.src_file AS file_order_src,
+       l.title AS landing_order_title, l.src_file AS landing_order_src
+FROM f JOIN l USING (k)
+WHERE f.title IS DISTINCT FROM l.title OR f.src_file <> l.src_file"""

@@ -31,6 +31,7 @@ CASES = [
     (catalogue.is_empty, catalogue.IS_EMPTY_SQL),
     (catalogue.catalogue_growth, catalogue.CATALOGUE_GROWTH_SQL),
     (catalogue.title_coverage, catalogue.TITLE_COVERAGE_SQL),
+    (catalogue.ingest_order_conflicts, catalogue.INGEST_ORDER_CONFLICTS_SQL),
     (enrichment.backlog_except_all, enrichment.BACKLOG_EXCEPT_ALL_SQL),
     (enrichment.sample_bernoulli, enrichment.SAMPLE_BERNOULLI_SQL),
     (enrichment.sample_exact, enrichment.SAMPLE_EXACT_SQL),
