@@ -28,7 +28,7 @@ def select_page_elements(pages: DataFrame, carry: list[str], html: str = "html",
     matches of a page from 1 in start-tag order.
     """
     source = pages.select(*carry, html).where(F.col(html).isNotNull() & (F.length(html) > 0))
-    source = spread(source)
+    source = spread(source, python_bound=True)
     carried = [f for f in source.schema.fields if f.name in carry]
     out_schema = StructType(carried + [StructField("pos", IntegerType(), False),
                                        StructField("depth", IntegerType(), False),
