@@ -6,11 +6,16 @@ null token and empty fields become null. Each row also gets its file name and
 its 1-based data line within the file, which is the input order that
 "first row per key" relies on.
 
+A line with the wrong number of fields fails the read (``FAILFAST``): a
+damaged file should be fixed and landed again, not ingested in part.
+
 Line numbers are computed without shuffling the rows: each scan split
 (``_metadata.file_block_start``) is numbered by a running id, the per-split
-row counts are summed per file into offsets (one small row per split), and
-the offsets are joined back. Gzip files are never split, so for them every
-file is one split; plain files that are split get the same result.
+row counts are summed per file into offsets (one small row per split, stored
+once in the shared checkpoint folder), and the offsets are broadcast back when
+their counted size allows. Gzip files are never split, so for them every file
+is one split; plain files that are split get the same result. Reading thus
+makes one counting pass over the files when it is called.
 """
 
 from __future__ import annotations
@@ -49,14 +54,27 @@ def read_title_files(spark: SparkSession, paths: str | list[str],
     return with_line_numbers(scan).select(*columns, "src_file", "line_no")
 
 
+# Offsets are broadcast up to this many scan splits (about 100 bytes each, so
+# at most ~100 MB); beyond it the planner joins them with a shuffle instead.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
 def with_line_numbers(scan: DataFrame) -> DataFrame:
-    """Add ``line_no`` from ``(src_file, _block, _row)`` captured at the scan."""
+    """Add ``line_no`` from ``(src_file, _block, _row)`` captured at the scan.
+
+    The per-split offsets are computed once and checkpointed to the session's
+    shared checkpoint folder, which also gives their exact size: one row per
+    scan split, broadcast to every task when under ``MAX_BROADCAST_SPLITS``.
+    """
     blocks = scan.groupBy("src_file", "_block").agg(F.min("_row").alias("_first"),
                                                     F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy("src_file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = blocks.select("src_file", "_block", "_first",
                             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    offsets = offsets.checkpoint(eager=True)
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     numbered = scan.join(offsets, ["src_file", "_block"])
     line_no = F.col("_offset") + (F.col("_row") - F.col("_first")) + 1
     return numbered.withColumn("line_no", line_no.cast("bigint"))
