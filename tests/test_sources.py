@@ -93,3 +93,27 @@ def test_replace_swaps_in_one_step(spark, tmp_dir):
     current = spark.table(name)
     store.replace_table(spark, current.where(F.col("x") > 0).withColumn("x", F.col("x") * 10), name, tmp_dir)
     assert sorted(r.x for r in spark.table(name).collect()) == [10, 20]
+
+
+def test_query_scan_names_the_single_column_and_rejects_others(spark):
+    from marquee.sources.tables import query_scan
+    views = {"movie_details": spark.createDataFrame([("tt1",), ("tt1",), ("TT2",)], "IMDBID string")}
+    got = query_scan(spark, "select IMDBID as anything from movie_details", views, "titleId")
+    assert got.columns == ["titleId"] and sorted(r.titleId for r in got.collect()) == ["TT2", "tt1", "tt1"]
+    with pytest.raises(ValueError):
+        query_scan(spark, "select IMDBID, IMDBID as b from movie_details", views, "titleId")
+
+
+def test_append_rejects_unknown_and_case_colliding_columns(spark, tmp_dir):
+    name = _table(spark, tmp_dir, spark.createDataFrame([("tt1", "a")], "title_id string, title string"))
+    with pytest.raises(ValueError, match="extra"):
+        store.append_if_nonempty(spark, spark.createDataFrame([("tt2", "x")], "title_id string, extra string"), name)
+    with pytest.raises(ValueError, match="collide"):
+        store.append_if_nonempty(spark, spark.createDataFrame([("tt2", "x")], "TITLE string, title string"), name)
+    assert spark.table(name).count() == 1
+
+
+def test_replace_creates_a_missing_table(spark, tmp_dir):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    store.replace_table(spark, spark.range(2), name, tmp_dir)
+    assert sorted(r.id for r in spark.table(name).collect()) == [0, 1]
