@@ -443,7 +443,8 @@ def movie_keys(details: DataFrame, responses: DataFrame) -> DataFrame:
     return details.select(F.col("IMDBID").alias("title_id")).unionByName(answered).distinct()
 
 
-_OBJECT_BODY_SQL = "CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END"
+# The body when it is one JSON object, else null; the nested CASE keeps json_type away from invalid JSON.
+_OBJECT_BODY_SQL = "CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END"
 
 
 def movie_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
