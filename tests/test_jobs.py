@@ -245,3 +245,16 @@ def test_details_stream_lands_once_across_a_replay(spark, tmp_dir):
     assert sorted((r.IMDBID, r.TITLE) for r in spark.table(table).collect()) == [("tt1", "first"), ("tt2", "second")]
     quarantined = spark.read.parquet(os.path.join(tmp_dir, "quarantine"))
     assert [r.title_id for r in quarantined.collect()] == ["tt3"]
+
+
+def test_ingest_logs_stage_counts_without_an_extra_pass(spark, tmp_dir, caplog):
+    import logging
+    akas = _akas(spark, [("tt0000001", "a", "1", "f1", 1, T0), ("tt0000001", "b", "1", "f1", 2, T0),
+                         ("tt0000002", "c", "0", "f1", 3, T0), ("bad", "d", "1", "f1", 4, T0),
+                         ("tt0000003", "e", "1", "f1", 5, T0)])
+    table = _table(spark, tmp_dir, spark.createDataFrame([("tt0000003", "stored", T0)], CATALOGUE))
+    with caplog.at_level(logging.INFO, logger="marquee.plans.loading"):
+        loading.ingest_catalogue(spark, akas, table, tmp_dir)
+    message = next(r.getMessage() for r in caplog.records if "stage counts" in r.getMessage())
+    assert "'raw': 5" in message and "'original': 4" in message and "'valid': 3" in message
+    assert "'unique': 2" in message and "'new': 1" in message
