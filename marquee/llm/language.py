@@ -207,7 +207,7 @@ def learn_languages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Netwo
     """
     place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(1)))
     chosen = (docs.where(~held_out()).where("lang is not null and text is not null")
-              .select("lang", F.expr("doc_id").alias("doc_id"), F.substring("text", (place + 1).cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text"))
+              .select("doc_id", "lang", F.substring("text", (place + 1).cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "lang", "text").limit(documents).collect())
     return train([row.text for row in chosen], [row.lang for row in chosen])
 

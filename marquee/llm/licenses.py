@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.license_texts import EQUIVALENTS, KNOWN_TEXTS
 
-COPYRIGHT_LINES = r"(?im)^\W*(copyright|\(c\)|©|all rights reserved)(?! notice| holder| owner).*$"
+COPYRIGHT_LINES = r"(?im)^[ \t#*/;>-]*+(copyright|\(c\)|©|all rights reserved)(?! notice| holder| owner).*$"
 
 
 def canonical(text: Column) -> Column:

@@ -52,6 +52,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(_total(covered), F.lit(0))).drop("repeated")
 
 
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))))
+
+
 def judge_lines(docs: DataFrame, host: str = "source", min_documents: int = 20, min_share: float = 0.02,
                 max_removed: float = 0.7) -> DataFrame:
     """Judge every row of ``docs(doc_id, text, <host>)`` by base rules and by its common lines.
@@ -64,13 +68,14 @@ def judge_lines(docs: DataFrame, host: str = "source", min_documents: int = 20,
     of its words lie in repeated three-word windows.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept, common_chars`` for each row, repeated rows
-    included. Rows without a host form one host. A null or blank text fails.
+    n_repeat_words, base_failed, kept, common_chars, common_lines, host,
+    text_hash`` for each row, repeated rows included; ``common_lines`` has the
+    hashes of the lines to remove. Rows without a host form one host. A null or
+    blank text fails.
     """
     counted = text_statistics(docs.select("doc_id", F.col(host).alias("host"), "text"))
     plain = F.transform("lines", lambda line: F.struct(
-        F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")))).alias("line"),
-        F.length(_without(line, WHITE)).alias("chars")))
+        _line_hash(line).alias("line"), F.length(_without(line, WHITE)).alias("chars")))
     rows = stored(counted.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "host", F.xxhash64("text").alias("text_hash"), "n_words",
         "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", plain.alias("lines")), "lines")
@@ -83,13 +88,23 @@ def judge_lines(docs: DataFrame, host: str = "source", min_documents: int = 20,
               .select("of", F.col("line").alias("common")))
     removed = (rows.select("row", "host", F.inline("lines"))
                .join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))
-               .groupBy("row").agg(F.sum("chars").alias("common_chars")))
+               .groupBy("row").agg(F.sum("chars").alias("common_chars"), F.collect_set("line").alias("common_lines")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return rows.join(removed, "row", "left").withColumn("common_chars", F.coalesce("common_chars", F.lit(0))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        (~failed & (F.col("common_chars") <= max_removed * F.col("word_chars"))).alias("kept"), "common_chars")
+        (~failed & (F.col("common_chars") <= max_removed * F.col("word_chars"))).alias("kept"), "common_chars",
+        F.coalesce("common_lines", F.array().cast("array<long>")).alias("common_lines"), "host", "text_hash")
+
+
+def without_common_lines(docs: DataFrame, host: str = "source", **limits: float) -> DataFrame:
+    """The rows of ``docs`` that ``judge_lines`` keeps, with all their columns and without common lines in ``text``."""
+    lines = judge_lines(docs, host, **limits).where("kept").select(
+        F.struct("doc_id", "host", "text_hash").alias("_row"), "common_lines").dropDuplicates(["_row"])
+    row = F.struct(docs["doc_id"], docs[host].alias("host"), F.xxhash64(docs["text"]).alias("text_hash"))
+    text = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line: ~F.array_contains("common_lines", _line_hash(line))), "\n")
+    return docs.join(lines, row == F.col("_row")).select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
 
 
 def document_quality(spark, tables: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    return judge_lines(spark.read.parquet(f"{tables}/documents.parquet"))
+    return judge_lines(spark.read.parquet(f"{tables}/documents.parquet")).drop("common_lines", "host", "text_hash")

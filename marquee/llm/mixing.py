@@ -6,7 +6,8 @@ last copy: while more documents are undecided than there are constraints, it
 moves their probabilities within the constraints' null space until one of them
 reaches 0 or 1, so the totals of words and of documents stay exactly as
 expected. Blocks of documents do this side by side; each leaves at most two
-undecided documents, which meet in one small landing problem for each source.
+undecided documents, which meet in new blocks until one small landing problem is
+left for each source.
 """
 
 from __future__ import annotations
@@ -127,20 +128,24 @@ def mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     sizes = units.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("units"))
     targets = stored(source_targets(sizes, weights, share, most), "targets")
     rate = F.when(F.col("source_size") > 0, F.least(F.lit(float(most)), F.col("target") / F.col("source_size"))).otherwise(0.0)
-    place = F.xxhash64(F.lit(seed), "doc_id", "size")
-    blocks = F.ceil(F.col("units") / BLOCK_UNITS)
-    in_landing = (blocks == 1) | (F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), "units") < LANDING_UNITS)
+    waits = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), "units") < LANDING_UNITS
     ready = units.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "rows", "number", place.alias("place"), F.floor(rate + _NEAR).cast("int").alias("base"),
-        F.greatest(F.lit(0.0), rate - F.floor(rate + _NEAR)).alias("chance"),
-        F.when(in_landing, -1).otherwise(F.pmod(place, blocks)).cast("long").alias("block"))
-    spread = stored(ready.where("block >= 0").groupBy("number", "block").applyInArrow(_drawn(False, seed), ready.schema), "flight")
-    open_units = "chance > 0 and chance < 1"
-    landed = (ready.where("block < 0").union(spread.where(open_units).withColumn("block", F.lit(-1).cast("long")))
-              .groupBy("number").applyInArrow(_drawn(True, seed), ready.schema))
-    return (spread.where(f"not ({open_units})").union(landed).join(targets, "number").select(
-        "doc_id", "source", "size", "source_size", "target", "rows",
-        (F.col("base") + F.col("chance")).cast("int").alias("copies")))
+        "doc_id", "size", "rows", "number", F.xxhash64(F.lit(seed), "doc_id", "size").alias("place"),
+        F.floor(rate + _NEAR).cast("int").alias("base"), F.greatest(F.lit(0.0), rate - F.floor(rate + _NEAR)).alias("chance"),
+        waits.alias("waits"), "units", F.lit(-1).cast("long").alias("block"))
+
+    still_open = (F.col("chance") > 0) & (F.col("chance") < 1)
+    decided, rest, largest = ready.where(~still_open), ready.where(still_open), targets.agg(F.max("units")).first()[0] or 0
+    while largest > BLOCK_UNITS:
+        blocks = F.ceil(F.col("units") / BLOCK_UNITS)
+        rest = rest.withColumn("block", F.when(F.col("waits") | (blocks == 1), -1).otherwise(F.pmod("place", blocks)).cast("long"))
+        drawn = stored(rest.where("block >= 0").groupBy("number", "block").applyInArrow(_drawn(False, seed), rest.schema)
+                       .withColumn("units", 2 * blocks), "flight")
+        decided, rest = decided.union(drawn.where(~still_open)), rest.where("block < 0").union(drawn.where(still_open))
+        largest = 2 * -(-largest // BLOCK_UNITS)
+    landed = rest.withColumn("block", F.lit(-1).cast("long")).groupBy("number").applyInArrow(_drawn(True, seed), ready.schema)
+    return decided.union(landed).join(targets.drop("units"), "number").select(
+        "doc_id", "source", "size", "source_size", "target", "rows", (F.col("base") + F.col("chance")).cast("int").alias("copies"))
 
 
 def mixed_rows(docs: DataFrame, **settings) -> DataFrame:

@@ -124,19 +124,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, classes: DataFrame, k: int, p
             .where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("u", "v"))
 
 
-def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose ``k``-word shingle sets are at least ``percent`` % similar (Jaccard).
-
-    Takes ``doc_id`` and ``text``; other columns are ignored. Returns a row per
-    input row: ``doc_id, n_shingles, component_id, kept``. ``component_id`` is
-    the smallest ``doc_id`` that can be reached over links, and ``kept`` marks
-    its row. Words are runs of non-white characters with A-Z lower-cased; a
-    text of fewer than ``k`` words is one shingle.
-
-    A text that is null or has no words is linked with nothing and kept.
-    Repeated rows get the same result each. A row without ``doc_id`` takes part
-    in links but names a component only (as null) if no member has an id.
-    """
+def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, first`` for each row; ``first`` is the first row of its group, null without words."""
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     sketches = stored(texts.mapInArrow(_sketches(k), f"doc_id {doc_type}, text_hash long, {SKETCH}"), "sketches")
@@ -176,22 +165,41 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 
     named = classes.select("class", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "class", F.coalesce("component", "id").alias("component"))
-    rows = sketches.select("doc_id", "n_shingles", "class").join(named, "class", "left")
-    names = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("name"))
-    return rows.join(names, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("name")).alias("component_id")
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    rows = sketches.select("doc_id", "text_hash", "n_shingles", "class").join(named, "class", "left")
+    first = rows.where("component is not null").groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
+    return rows.join(first, "component", "left").drop("class", "component")
+
+
+def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose ``k``-word shingle sets are at least ``percent`` % similar (Jaccard).
+
+    Takes ``doc_id`` and ``text``; other columns are ignored. Returns a row per
+    input row: ``doc_id, n_shingles, component_id, kept``. ``component_id`` is
+    the smallest ``doc_id`` that can be reached over links, and ``kept`` marks
+    its row. Words are runs of non-white characters with A-Z lower-cased; a
+    text of fewer than ``k`` words is one shingle.
+
+    A text that is null or has no words is linked with nothing and kept.
+    Repeated rows get the same result each. A row without ``doc_id`` takes part
+    in links but names a component only (as null) if no member has an id.
+    """
+    component = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    return _grouped(docs, k, percent).select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def without_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with all their columns, one document of each near-duplicate group.
 
-    Repeated rows of a kept document leave one row. Texts without words stay.
+    Rows that repeat a ``doc_id`` with its text leave one row. Texts without words stay.
     """
-    judged = stored(near_duplicates(docs, k, percent), "judged")
-    kept = judged.where("kept").groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_times"))
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
-    return rows if kept.where("_times > 1").isEmpty() else rows.dropDuplicates(["doc_id"])
+    chosen = (F.col("first").isNull() | (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+                                         & F.col("text_hash").eqNullSafe(F.col("first.text_hash"))))
+    kept = stored(_grouped(docs, k, percent).where(chosen).groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
+                  .agg(F.count("*").alias("_times")), "kept")
+    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_doc"]) & (F.xxhash64(docs["text"]) == kept["_hash"]), "left_semi")
+    return rows if kept.where("_times > 1").isEmpty() else rows.dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_documents(spark, tables: str) -> DataFrame:

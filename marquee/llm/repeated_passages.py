@@ -4,14 +4,15 @@
    smallest word-group hash in every stretch of ``STRETCH`` positions. Equal
    passages select equal positions. The kept suffixes are sorted by a hash of
    their next words, and equal neighbours from different documents mark places
-   where text repeats.
+   where text repeats. The document is part of the sort key, so a suffix that
+   very many documents share spreads over several sorted partitions.
 2. Around these places matches are extended left and right: the full-length
    windows that contain such a suffix are compared, and those that another
    document holds too are joined into spans. The spans are exact: a word
    belongs to one if and only if a window of ``length`` words around it occurs
    in another document.
 
-Both comparisons are grouped minima and maxima, which combine before they
+The windows are compared by grouped minima and maxima, which combine before they
 shuffle, so a passage that a third of all documents share is no hot spot.
 """
 
@@ -63,6 +64,20 @@ def _suffixes(length: int):
     return suffixes
 
 
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted suffixes that stand beside an equal one of another document.
+
+    Those at a batch's ends may have such a neighbour in the next one, so they stay for the exact comparison.
+    """
+    for batch in batches:
+        if batch.num_rows:
+            suffix, doc = batch.column("suffix").to_numpy(), batch.column("doc").to_numpy()
+            bounds = np.concatenate([[0], np.flatnonzero(suffix[1:] != suffix[:-1]) + 1, [len(suffix)]])
+            shared = doc[bounds[:-1]] != doc[bounds[1:] - 1]
+            shared[[0, -1]] = True
+            yield batch.filter(pa.array(np.repeat(shared, np.diff(bounds)))).select(["doc", "at"])
+
+
 def _windows(length: int):
     """``window, doc, word, start, end``: the windows that contain a repeated suffix's known part."""
     stretch = min(STRETCH, length - GROUP)
@@ -90,10 +105,10 @@ def _windows(length: int):
     return windows
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key more than one document holds."""
-    shared = rows.groupBy(key).agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select(key)
-    return rows.join(shared, key, "left_semi")
+def _shared(windows: DataFrame) -> DataFrame:
+    """The windows that more than one document holds."""
+    shared = windows.groupBy("window").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select("window")
+    return windows.join(shared, "window", "left_semi")
 
 
 def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -108,12 +123,13 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text")
     suffixes = stored(texts.select("doc", "text").mapInArrow(_suffixes(length), "suffix long, doc long, at int"), "suffixes")
-    places = stored(_shared(suffixes, "suffix").groupBy("doc").agg(F.collect_set("at").alias("places")), "places")
+    ordered = suffixes.repartitionByRange("suffix", "doc").sortWithinPartitions("suffix", "doc")
+    places = stored(ordered.mapInArrow(_repeated, "doc long, at int").groupBy("doc").agg(F.collect_set("at").alias("places")), "places")
     windows = stored(texts.select("doc", "text").join(places, "doc").mapInArrow(
         _windows(length), "window long, doc long, word int, start int, end int"), "windows")
     order = Window.partitionBy("doc").orderBy("word")
     apart = F.coalesce((F.col("word") > F.lag("word").over(order) + length).cast("int"), F.lit(1))
-    spans = (_shared(windows, "window").withColumn("span", F.sum(apart).over(order)).groupBy("doc", "span").agg(
+    spans = (_shared(windows).withColumn("span", F.sum(apart).over(order)).groupBy("doc", "span").agg(
         F.min("word").alias("first_word"), (F.max("word") - F.min("word") + length).alias("n_words"),
         F.min("start").alias("start"), F.max("end").alias("end")))
     return texts.select("doc", "doc_id").distinct().join(spans, "doc").drop("doc", "span")

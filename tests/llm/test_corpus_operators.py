@@ -140,6 +140,19 @@ def test_mixture_meets_targets(spark, odd_docs):
     assert kept.columns == odd_docs.columns and max(Counter(r.doc_id for r in kept.collect() if r.doc_id != 2).values()) <= 4
 
 
+def test_mixture_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_UNITS", 16)
+    monkeypatch.setattr(mixing, "LANDING_UNITS", 8)
+    rng = random.Random(9)
+    docs = spark.createDataFrame([(i, sentence(rng, rng.randrange(1, 60)), "ab"[i % 9 == 0]) for i in range(1200)],
+                                 "doc_id long, text string, source string")
+    mixed = mixing.mixture(docs, share=1.2).collect()
+    assert sorted(r.doc_id for r in mixed) == list(range(1200))
+    for source in "ab":
+        assert sum(r.copies * r.size for r in mixed if r.source == source) == pytest.approx(
+            next(r.target for r in mixed if r.source == source), abs=3)
+
+
 def test_flight_keeps_totals():
     rng = random.Random(4)
     size, chance = [rng.randrange(1, 500) for _ in range(999)], [rng.random() for _ in range(999)]
@@ -185,6 +198,9 @@ def test_line_frequency_counts_and_verdicts(spark, stored_docs, odd_docs):
     rows += [(100 + i, sentence(random.Random(7), 90, 9_000), "h") for i in range(50)]  # copies of one text
     got = {r.doc_id: r for r in line_frequency.judge_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert {i for i, r in got.items() if not r.kept} == set(range(40))
+    clean = line_frequency.without_common_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in clean} == {i: text.split("\n")[-1] for i, text, _ in rows if i >= 40}
+    assert line_frequency.without_common_lines(odd_docs).columns == odd_docs.columns
     assert line_frequency.judge_lines(odd_docs).count() == odd_docs.count()
 
 
