@@ -6,7 +6,8 @@
    classes take part from here on.
 2. Classes that share a band value meet in a bucket. Each class first tries its
    most similar bucket leader; a link counts only if the full shingle sets
-   confirm it. Connected components of these links merge nearly all groups.
+   confirm it. Those still apart then try the members with most links so far.
+   Connected components of these links merge nearly all groups.
 3. Within buckets that still hold several components, members of different
    components are compared by their signature bits, and the pairs that may be
    similar enough are confirmed on full sets. So no group is expanded into all
@@ -33,6 +34,7 @@ from marquee.llm.words import chunks, mixed, shingle_sets
 HASHES, BAND_ROWS = 256, 6
 BANDS = HASHES // BAND_ROWS
 MOST_DIFFERENT_BITS = 48
+LEADER_ROUNDS = 2
 BROADCAST_ROWS = 2_000_000
 
 _draw = np.random.default_rng(20240101)
@@ -140,18 +142,22 @@ def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
     members = stored(in_buckets.join(shared, "bucket").join(
         classes.select("id", "n", "b0", "b1", "b2", "b3"), "id"), "members")
 
-    sketch = ["id", "n", "b0", "b1", "b2", "b3"]
-    leaders = members.groupBy("bucket").agg(
-        F.min(F.struct(F.xxhash64("bucket", "id").alias("at"), *sketch)).alias("l")).select("bucket", "l.*")
-    tried = (members.alias("m").join(leaders.alias("l"), "bucket")
-             .where((F.col("m.id") != F.col("l.id")) & _alike("m", "l", percent))
-             .groupBy(F.col("m.id").alias("u")).agg(F.min(F.struct(_different_bits("m", "l").alias("bits"), "l.id")).alias("best"))
-             .select("u", F.col("best.id").alias("v")))
-    links = stored(_confirmed(tried, texts, classes, k, percent), "links")
-
-    groups = connected_components(links)
-    labelled = stored(members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-                      .withColumn("component", F.coalesce("component", "id")), "members")
+    sketch = ["id", "component", "n", "b0", "b1", "b2", "b3"]
+    links, labelled = None, members.withColumns({"component": F.col("id"), "links": F.lit(0).cast("long")})
+    for _ in range(LEADER_ROUNDS):
+        leaders = labelled.groupBy("bucket").agg(
+            F.min(F.struct((-F.col("links")).alias("hub"), F.xxhash64("bucket", "id").alias("at"), *sketch)).alias("l")).select("bucket", "l.*")
+        tried = (labelled.alias("m").join(leaders.alias("l"), "bucket")
+                 .where((F.col("m.component") != F.col("l.component")) & _alike("m", "l", percent))
+                 .groupBy(F.col("m.id").alias("u")).agg(F.min(F.struct(_different_bits("m", "l").alias("bits"), "l.id")).alias("best"))
+                 .select("u", F.col("best.id").alias("v")))
+        found = _confirmed(tried, texts, classes, k, percent)
+        links = stored(links.union(found) if links else found, "links")
+        groups = connected_components(links)
+        degrees = links.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+        labelled = stored(members.join(groups.withColumnRenamed("node", "id"), "id", "left").join(degrees, "id", "left").withColumns(
+            {"component": F.coalesce("component", "id"), "links": F.coalesce("links", F.lit(0))}), "members")
+
     mixed_buckets = (labelled.groupBy("bucket", "component").agg(F.count("*").alias("members"))
                      .groupBy("bucket").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("parts"))
                      .where("parts > 1").select("bucket", F.col("top.component").alias("top")))
@@ -161,7 +167,11 @@ def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
                      & ((F.col("b.component") == F.col("b.top")) | (F.col("a.id") < F.col("b.id")))
                      & _alike("a", "b", percent))
               .select(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v")).distinct())
-    groups = connected_components(links.union(_confirmed(across, texts, classes, k, percent)))
+    # One link between two components is as good as many.
+    component = labelled.select("id", "component").distinct()
+    joined = (_confirmed(across, texts, classes, k, percent).join(component.withColumnsRenamed({"id": "u", "component": "a"}), "u")
+              .join(component.withColumnsRenamed({"id": "v", "component": "b"}), "v").select("a", "b").distinct())
+    groups = connected_components(links.union(joined))
 
     named = classes.select("class", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "class", F.coalesce("component", "id").alias("component"))
