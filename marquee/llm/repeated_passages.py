@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.storage import stored
+from marquee.llm.storage import discard, stored
 from marquee.llm.words import chunks, long_runs, runs, text_bytes, word_bounds, word_hashes
 
 LENGTH = 50
@@ -125,6 +125,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     suffixes = stored(texts.select("doc", "text").mapInArrow(_suffixes(length), "suffix long, doc long, at int"), "suffixes")
     ordered = suffixes.repartitionByRange("suffix", "doc").sortWithinPartitions("suffix", "doc")
     places = stored(ordered.mapInArrow(_repeated, "doc long, at int").groupBy("doc").agg(F.collect_set("at").alias("places")), "places")
+    discard(suffixes)
     windows = stored(texts.select("doc", "text").join(places, "doc").mapInArrow(
         _windows(length), "window long, doc long, word int, start int, end int"), "windows")
     order = Window.partitionBy("doc").orderBy("word")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from marquee.session import run_dir
 
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` below ``spark.checkpoint.dir`` and read them back.
@@ -16,4 +20,13 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = run_dir(spark, name)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that ``stored`` returned, once no later step reads them."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_paths.pop(table))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
