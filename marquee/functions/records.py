@@ -31,13 +31,21 @@ def _col(c: Column | str) -> Column:
 def decode_object(body: Column | str) -> Column:
     """The body's top-level keys mapped to text, or null when it is not one JSON object.
 
-    Spark's reader stops after the first complete value, so a body with text
-    after its closing brace is rejected explicitly, as a strict parser would.
+    Spark's reader stops after the first complete value. The body is therefore
+    read as the first of exactly two array elements, so text after its closing
+    brace makes it invalid. A repeated key keeps its last value.
     """
-    body = _col(body)
-    decoded = F.from_json(body, MAP_TYPE)
-    closes = F.rtrim(body, F.lit(" \t\n\r")).endswith("}")
-    return F.when(closes, decoded)
+    parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit(",{}]")), f"array<{MAP_TYPE}>", {"allowSingleQuotes": "false"})
+    one = F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 2, _last_values(F.get(p, F.lit(0)))))
+    return F.get(one, F.lit(0))
+
+
+def _last_values(fields: Column) -> Column:
+    """The map with one entry for each key, in order of first appearance."""
+    keys = F.array_distinct(F.map_keys(fields))
+    last = F.transform(keys, lambda k: F.struct(k.alias("key"), F.element_at(
+        F.filter(F.map_entries(fields), lambda e: e["key"] == k), -1)["value"].alias("value")))
+    return F.when(F.size(keys) == F.size(F.map_keys(fields)), fields).otherwise(F.map_from_entries(last))
 
 
 def upper_keys(fields: Column) -> Column:

@@ -5,28 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(rows: DataFrame, python_bound: bool = False) -> DataFrame:
-    """Spread a small batch over as many tasks as there are cores.
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread a table that is stored as a single file over the cluster's cores.
 
     Decoding JSON bodies and parsing HTML pages cost far more CPU than reading
-    them, and a small stored table is often a single scan split, which would
-    leave one task doing all the work.
-
-    * Python-bound work (page parsing, tens of milliseconds per page) is spread
-      whenever the input has fewer splits than cores: one split of pages takes
-      minutes in a single Python worker, far more than moving it.
-    * JVM-side work (JSON decoding) is spread only when the input is a single
-      split, whose shuffle moves at most one split's bytes. A table with
-      several splits is decoded where it is read, so a large cluster never
-      reshuffles a mid-size table just to decode it.
-
-    Streaming inputs are left as they are.
+    them, and one file can be a single scan split, which would leave one task
+    doing all the work. At most one file's bytes are moved. Tables of several
+    files are worked on where they are read, and so are streams. The file list
+    alone decides, so building the plan runs no job.
     """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = rows.rdd.getNumPartitions()
-    limit = cores if python_bound else 2
-    if splits >= limit:
+    if rows.isStreaming or len(rows.inputFiles()) != 1:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

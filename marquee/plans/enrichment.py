@@ -13,7 +13,6 @@ from marquee.functions.keys import request_url
 from marquee.functions.times import utc_date
 from marquee.operators import records as RO
 from marquee.operators import sampling
-from marquee.operators.parallelism import spread
 from marquee.operators.sets import except_all_counts, expand_copies, new_rows_anti_join
 from marquee.plans.catalogue import earliest_row_per_key
 from marquee.sources.tables import query_scan, read_table
@@ -151,8 +150,7 @@ QUERY_SCAN_SQL = "SELECT IMDBID AS titleId FROM movie_details"
 # ---------------------------------------------------------------- stored responses
 
 def _responses(spark, tables_dir):
-    """The stored responses, spread over the cores: every job here decodes bodies."""
-    return spread(read_table(spark, tables_dir, "api_responses"))
+    return read_table(spark, tables_dir, "api_responses")
 
 
 def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,6 +281,15 @@ FROM api_responses WHERE error IS NOT NULL"""
 
 # ---------------------------------------------------------------- landing details
 
+def not_landed(records: DataFrame, details: DataFrame) -> DataFrame:
+    """Records whose requested key and own key the details table both lacks.
+
+    The two can differ: a service may answer with the record of another key.
+    """
+    missing = new_rows_anti_join(records, details, "title_id", "IMDBID")
+    return missing.join(details.select("IMDBID"), "IMDBID", "left_anti")
+
+
 def first_fitting_per_key(records: DataFrame, details: DataFrame) -> DataFrame:
     """From decoded movie records, the earliest fitting record per key not landed yet.
 
@@ -292,7 +299,7 @@ def first_fitting_per_key(records: DataFrame, details: DataFrame) -> DataFrame:
     packed = F.struct("requested_at", "request_id", *R.DETAIL_COLUMNS)
     first = records.where(F.col("fits")).groupBy("title_id").agg(F.min(packed).alias("_r"))
     landed = first.select("title_id", *[F.col(f"_r.{c}").alias(c) for c in R.DETAIL_COLUMNS])
-    return new_rows_anti_join(landed, details, "title_id", "IMDBID").select(*R.DETAIL_COLUMNS)
+    return not_landed(landed, details).select(*R.DETAIL_COLUMNS)
 
 
 def earliest_fitting_records(responses: DataFrame, details: DataFrame) -> DataFrame:

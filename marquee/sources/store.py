@@ -9,6 +9,7 @@ either the old table or the new one, never a partial write.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,25 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """The completely written folders that match ``pattern``, which may hold wildcards."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(str(status.getPath().getParent()) for status in found or [])
+
+
+def stage_once(spark: SparkSession, compute: Callable[[], DataFrame], path: str) -> tuple[DataFrame, bool]:
+    """Store what ``compute()`` gives below ``path``, unless an earlier run has; also returns whether it had.
+
+    Every try writes a folder of its own and only complete ones count, so a run
+    that stopped while it staged or committed its files is repeated in full.
+    """
+    done = finished(spark, f"{path}/attempt=*")
+    if done:
+        return spark.read.parquet(done[0]), True
+    return stage(spark, compute(), f"{path}/attempt=a{uuid.uuid4().hex[:12]}"), False
+
+
 def replace_table(spark: SparkSession, df: DataFrame, table: str, root: str) -> str:
     """Replace ``table``'s contents with ``df`` in one step; returns the new location.
 
