@@ -100,9 +100,10 @@ def without_common_lines(docs: DataFrame, host: str = "source", **limits: float)
     """The rows of ``docs`` that ``judge_lines`` keeps, with all their columns and without common lines in ``text``."""
     lines = judge_lines(docs, host, **limits).where("kept").select(
         F.struct("doc_id", "host", "text_hash").alias("_row"), "common_lines").dropDuplicates(["_row"])
-    row = F.struct(docs["doc_id"], docs[host].alias("host"), F.xxhash64(docs["text"]).alias("text_hash"))
-    text = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line: ~F.array_contains("common_lines", _line_hash(line))), "\n")
-    return docs.join(lines, row == F.col("_row")).select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
+    rows = docs.select(F.struct("*").alias("_all"), F.struct(
+        "doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("text_hash")).alias("_row"))
+    text = F.array_join(F.filter(F.split("_all.text", "\n"), lambda line: ~F.array_contains("common_lines", _line_hash(line))), "\n")
+    return rows.join(lines, "_row").select(*(text.alias(c) if c == "text" else F.col(f"_all.`{c}`") for c in docs.columns))
 
 
 def document_quality(spark, tables: str) -> DataFrame:

@@ -152,8 +152,9 @@ def mixed_rows(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as ``mixture`` takes it."""
     taken = mixture(docs, **settings).where("copies > 0").select(
         F.struct("doc_id", "source", "size").alias("_unit"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    unit = F.struct(docs["doc_id"], docs["source"], _size().alias("size"))
-    return docs.join(taken, unit == F.col("_unit")).select(docs["*"])
+    # The key is a column of its own, so that sorting by it doesn't count words again.
+    rows = docs.select(F.struct("*").alias("_row"), F.struct("doc_id", "source", _size().alias("size")).alias("_unit"))
+    return rows.join(taken, "_unit").select("_row.*")
 
 
 def mixed_documents(spark, tables: str) -> DataFrame:

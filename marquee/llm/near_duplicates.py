@@ -206,10 +206,11 @@ def without_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> D
     """
     chosen = (F.col("first").isNull() | (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
                                          & F.col("text_hash").eqNullSafe(F.col("first.text_hash"))))
-    kept = stored(_grouped(docs, k, percent).where(chosen).groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
-                  .agg(F.count("*").alias("_times")), "kept")
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_doc"]) & (F.xxhash64(docs["text"]) == kept["_hash"]), "left_semi")
-    return rows if kept.where("_times > 1").isEmpty() else rows.dropDuplicates(["doc_id", "text"])
+    kept = stored(_grouped(docs, k, percent).where(chosen).groupBy(F.struct("doc_id", "text_hash").alias("_key"))
+                  .agg(F.count("*").alias("times")), "kept")
+    rows = docs.select(F.struct("*").alias("_row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("_key"))
+    rows = rows.join(kept, "_key", "left_semi").select("_row.*")
+    return rows if kept.where("times > 1").isEmpty() else rows.dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_documents(spark, tables: str) -> DataFrame:
