@@ -79,7 +79,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(length: int):
-    """``window, doc, word, start, end``: the windows that contain a repeated suffix's known part."""
+    """``window, doc, word, start, size``: the windows that contain a repeated suffix's known part."""
     stretch = min(STRETCH, length - GROUP)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +100,8 @@ def _windows(length: int):
                     last = characters[ends[a + word + length - 1]] - characters[text]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(long_runs(hashes[a:b], length)[word].view(np.int64)), pa.array(np.full(len(word), doc)),
-                         *(pa.array(column.astype(np.int32)) for column in (word, first, last))],
-                        ["window", "doc", "word", "start", "end"])
+                         *(pa.array(column.astype(np.int32)) for column in (word, first, last - first))],
+                        ["window", "doc", "word", "start", "size"])
     return windows
 
 
@@ -127,12 +127,12 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     places = stored(ordered.mapInArrow(_repeated, "doc long, at int").groupBy("doc").agg(F.collect_set("at").alias("places")), "places")
     discard(suffixes)
     windows = stored(texts.select("doc", "text").join(places, "doc").mapInArrow(
-        _windows(length), "window long, doc long, word int, start int, end int"), "windows")
+        _windows(length), "window long, doc long, word int, start int, size int"), "windows")
     order = Window.partitionBy("doc").orderBy("word")
     apart = F.coalesce((F.col("word") > F.lag("word").over(order) + length).cast("int"), F.lit(1))
     spans = (_shared(windows).withColumn("span", F.sum(apart).over(order)).groupBy("doc", "span").agg(
         F.min("word").alias("first_word"), (F.max("word") - F.min("word") + length).alias("n_words"),
-        F.min("start").alias("start"), F.max("end").alias("end")))
+        F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end")))
     return texts.select("doc", "doc_id").distinct().join(spans, "doc").drop("doc", "span")
 
 
