@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from marquee.functions.markup import select_elements
 from marquee.functions.text import strip_unicode
@@ -25,11 +25,14 @@ def select_page_elements(pages: DataFrame, carry: list[str], html: str = "html",
     """One row per matching element: the ``carry`` columns, ``pos``, ``depth``, ``text``.
 
     ``text`` is the element's descendant text, untrimmed; ``pos`` numbers the
-    matches of a page from 1 in start-tag order.
+    matches of a page from 1 in start-tag order. Timestamps cross into Python
+    as microseconds, so the session's time zone can't shift them.
     """
     source = pages.select(*carry, html).where(F.col(html).isNotNull() & (F.length(html) > 0))
-    source = spread(source)
-    carried = [f for f in source.schema.fields if f.name in carry]
+    times = [f.name for f in source.schema.fields if isinstance(f.dataType, TimestampType)]
+    source = spread(source.withColumns({c: F.unix_micros(c) for c in times}))
+    carried = [StructField(f.name, LongType() if f.name in times else f.dataType, True)
+               for f in source.schema.fields if f.name in carry]
     out_schema = StructType(carried + [StructField("pos", IntegerType(), False),
                                        StructField("depth", IntegerType(), False),
                                        StructField("text", StringType(), True)])
@@ -45,7 +48,7 @@ def select_page_elements(pages: DataFrame, carry: list[str], html: str = "html",
                     rows.append((*keys, pos, depth, text))
             yield pd.DataFrame.from_records(rows, columns=[*names, "pos", "depth", "text"])
 
-    return source.mapInPandas(extract, out_schema)
+    return source.mapInPandas(extract, out_schema).withColumns({c: F.timestamp_micros(c) for c in times})
 
 
 def listed_titles(pages: DataFrame, carry: list[str] | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ from marquee.operators.listings import listed_titles, select_page_elements
 from marquee.operators.sets import new_rows_anti_join
 from marquee.plans.catalogue import catalogue_titles
 from marquee.plans.enrichment import backlog_keys, typed_details
+from marquee.session import run_dir
+from marquee.sources import store
 from marquee.sources.tables import read_table
 
 
@@ -151,56 +153,56 @@ SELECT cinema_id, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS
 FROM listing_pages GROUP BY 1, 2"""
 
 
+def stored_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed titles with page and fetch time, parsed once and stored for reports that read them twice."""
+    listed = _listed(spark, tables_dir, ("page_id", "cinema_id", "fetched_at"))
+    return store.stage(spark, listed.drop("pos").distinct(), run_dir(spark, "listed-titles"))
+
+
+def with_page_numbers(titles: DataFrame) -> DataFrame:
+    """Add ``seq``, the page's number at its cinema in fetch order, and ``next_page``, the page after it.
+
+    Only pages that list something count. The window over a cinema sees one
+    small row per page; the titles themselves are never gathered by cinema.
+    """
+    page = ["cinema_id", "page_id", "fetched_at"]
+    in_order = Window.partitionBy("cinema_id").orderBy("fetched_at", "page_id")
+    pages = titles.select(*page).distinct().select(
+        *page, F.row_number().over(in_order).alias("seq"),
+        F.lead(F.struct("page_id", "fetched_at")).over(in_order).alias("next_page"))
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"p.{c}")) for c in page]
+    return titles.alias("t").join(pages.alias("p"), same).select("t.*", "p.seq", "p.next_page")
+
+
 def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles added or dropped at each cinema between consecutive listing pages."""
-    return title_changes(_listed(spark, tables_dir, ("page_id", "cinema_id", "fetched_at")))
+    return title_changes(stored_listings(spark, tables_dir))
 
 
 def title_changes(listed: DataFrame) -> DataFrame:
     """Per cinema, titles that appear or disappear from one listing page to the next.
 
-    Only pages that list something count. The parsed rows are used once:
-    a dense rank numbers each cinema's pages in fetch order, and per
-    (cinema, title) the previous and next page numbers where the title
-    appears tell whether it was added on this page or dropped on the next;
-    the next page's id and time come from a RANGE frame one page ahead.
-    Both kinds of change come out of the same pass.
+    Per (cinema, title), the previous and next page numbers where the title
+    appears tell whether it was added on this page or dropped on the next.
     """
-    titles = listed.select("cinema_id", "page_id", "fetched_at", "title").distinct()
-    cinema = Window.partitionBy("cinema_id")
-    seq = F.dense_rank().over(cinema.orderBy("fetched_at", "page_id"))
-    numbered = titles.withColumn("seq", seq)
-    ahead = cinema.orderBy("seq").rangeBetween(1, 1)
+    numbered = with_page_numbers(listed.select("cinema_id", "page_id", "fetched_at", "title").distinct())
     per_title = Window.partitionBy("cinema_id", "title").orderBy("seq")
-    marked = numbered.select(
-        "cinema_id", "page_id", "fetched_at", "title", "seq",
-        F.max("seq").over(cinema).alias("last_seq"),
-        F.lag("seq").over(per_title).alias("prev_seq"),
-        F.lead("seq").over(per_title).alias("next_seq"),
-        F.first("page_id").over(ahead).alias("next_page_id"),
-        F.first("fetched_at").over(ahead).alias("next_fetched_at"))
-    is_added = (F.col("seq") > 1) & (F.coalesce(F.col("prev_seq"), F.lit(0)) != F.col("seq") - 1)
-    is_dropped = (F.col("seq") < F.col("last_seq")) & (F.coalesce(F.col("next_seq"), F.lit(-1)) != F.col("seq") + 1)
-    added = F.when(is_added, F.struct(F.col("page_id"), F.col("fetched_at"), F.lit("added").alias("change")))
-    dropped = F.when(is_dropped, F.struct(F.col("next_page_id").alias("page_id"),
-                                          F.col("next_fetched_at").alias("fetched_at"),
-                                          F.lit("dropped").alias("change")))
+    marked = numbered.withColumns({"prev_seq": F.lag("seq").over(per_title), "next_seq": F.lead("seq").over(per_title)})
+    is_added = (F.col("seq") > 1) & (F.coalesce("prev_seq", F.lit(0)) != F.col("seq") - 1)
+    is_dropped = F.col("next_page").isNotNull() & (F.coalesce("next_seq", F.lit(-1)) != F.col("seq") + 1)
+    added = F.when(is_added, F.struct("page_id", "fetched_at", F.lit("added").alias("change")))
+    dropped = F.when(is_dropped, F.struct("next_page.page_id", "next_page.fetched_at", F.lit("dropped").alias("change")))
     events = F.filter(F.array(added, dropped), lambda e: e.isNotNull())
     exploded = marked.select("cinema_id", "title", F.explode(events).alias("e"))
     return exploded.select("cinema_id", "e.page_id", "e.fetched_at", "title", "e.change")
 
 
 def top_rated_now_playing(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
-    """For each cinema's latest listing, its five best-rated matched films.
-
-    The latest listing page of a cinema is found with a window over the
-    parsed rows themselves, so pages are parsed once.
-    """
-    listed = _listed(spark, tables_dir, ("page_id", "cinema_id", "fetched_at"))
-    latest = F.max(F.struct("fetched_at", "page_id")).over(Window.partitionBy("cinema_id"))
-    shown = (listed.withColumn("_latest", latest)
-             .where(F.col("_latest.page_id") == F.col("page_id"))
-             .select("cinema_id", "page_id", "title").distinct())
+    """For each cinema's latest listing, its five best-rated matched films."""
+    listed = stored_listings(spark, tables_dir)
+    latest = listed.groupBy("cinema_id").agg(F.max(F.struct("fetched_at", "page_id")).alias("page"))
+    on_latest = F.col("t.cinema_id").eqNullSafe(F.col("l.cinema_id")) & (F.col("t.page_id") == F.col("l.page.page_id"))
+    shown = listed.alias("t").join(latest.alias("l"), on_latest).select("t.cinema_id", "t.page_id", "t.title").distinct()
     candidates = catalogue_titles(read_table(spark, tables_dir, "catalogue"))
     typed = typed_details(read_table(spark, tables_dir, "movie_details"))
     ratings = typed.groupBy("imdbid").agg(F.max("imdb_rating").alias("imdb_rating")).where(
@@ -230,23 +232,18 @@ def listing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive listings of a title at a cinema.
 
     A cinema's pages that list something are numbered in fetch order; a run
-    is a maximal stretch of consecutive such pages that all list the title
-    (gaps and islands). Windows span one cinema's rows or one
-    (cinema, title) pair, never the whole table.
+    is a maximal stretch of consecutive such pages that all list the title.
     """
-    return title_runs(_listed(spark, tables_dir, ("page_id", "cinema_id", "fetched_at")))
+    return title_runs(stored_listings(spark, tables_dir))
 
 
 def title_runs(listed: DataFrame) -> DataFrame:
     """Runs of consecutive listing pages per (cinema, title) from listed-title rows.
 
-    The parsed rows are used once: a dense rank numbers each cinema's pages
-    in fetch order, and page number minus the title's own row number is
-    constant within a run (gaps and islands).
+    Page number minus the title's own row number is constant within a run
+    (gaps and islands).
     """
-    titles = listed.select("cinema_id", "page_id", "fetched_at", "title").distinct()
-    seq = F.dense_rank().over(Window.partitionBy("cinema_id").orderBy("fetched_at", "page_id"))
-    numbered = titles.withColumn("seq", seq)
+    numbered = with_page_numbers(listed.select("cinema_id", "page_id", "fetched_at", "title").distinct())
     island = F.col("seq") - F.row_number().over(Window.partitionBy("cinema_id", "title").orderBy("seq"))
     runs = numbered.withColumn("island", island).groupBy("cinema_id", "title", "island").agg(
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),

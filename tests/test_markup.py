@@ -95,3 +95,15 @@ def test_title_runs_match_a_plain_python_walk(spark):
                     run = []
     got = {tuple(r) for r in title_runs(listed).collect()}
     assert got == expected
+
+
+def test_fetch_times_keep_their_instant_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    pages = spark.sql("""SELECT id AS page_id, timestamp_micros(IF(id = 2, NULL, 1729989000123456 + id * 3600000000)) AS fetched_at,
+                         '<div class="poster__footer">Film</div>' AS html FROM range(3)""")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Amsterdam")  # 27 October 2024 has the hour from 2 to 3 twice
+        rows = select_page_elements(pages, ["page_id", "fetched_at"]).selectExpr("page_id", "unix_micros(fetched_at)").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(map(tuple, rows)) == [(0, 1729989000123456), (1, 1729992600123456), (2, None)]

@@ -28,8 +28,7 @@ def test_catalogue_jobs_run_no_python(spark, folder):
         assert _python_steps(_plan(job(spark, folder))) == 0, job.__name__
 
 
-@pytest.mark.parametrize("job", [listings.listing_extract, listings.listing_changes, listings.listing_runs,
-                                 listings.top_rated_now_playing, listings.now_playing_ratings,
+@pytest.mark.parametrize("job", [listings.listing_extract, listings.now_playing_ratings,
                                  listings.listing_title_history, listings.unmatched_listings],
                          ids=lambda j: j.__name__)
 def test_listing_jobs_parse_pages_once(spark, folder, job):
@@ -38,6 +37,26 @@ def test_listing_jobs_parse_pages_once(spark, folder, job):
     assert len(re.findall(r"FileScan parquet [^\n]*listing_pages", plan)) == 1
 
 
+@pytest.mark.parametrize("job", [listings.listing_changes, listings.listing_runs, listings.top_rated_now_playing],
+                         ids=lambda j: j.__name__)
+def test_reports_store_parsed_pages_and_never_gather_titles_by_cinema(spark, folder, job, monkeypatch):
+    parsed, parse = [], listings.listed_titles
+
+    def counted(*args):
+        parsed.append(parse(*args))
+        return parsed[-1]
+
+    monkeypatch.setattr(listings, "listed_titles", counted)
+    result = job(spark, folder)
+    assert len(parsed) == 1 and _plan(parsed[0]).count("MapInPandas") == 1
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" not in plan and "listing_pages" not in plan
+    lines = plan.split("\n")
+    by_cinema = [i for i, line in enumerate(lines) if re.search(r"hashpartitioning\(cinema_id#\d+, \d+\)", line)]
+    # What is gathered by cinema alone is pages, or films already matched to their ratings.
+    assert all("title#" not in lines[i + 1] or "imdb_rating#" in lines[i + 1] for i in by_cinema)
+
+
 def test_each_body_is_parsed_once(spark, folder):
     from marquee.operators.records import movie_records
     plan = _plan(movie_records(read_table(spark, folder, "api_responses")))
