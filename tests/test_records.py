@@ -170,3 +170,21 @@ def test_rating_variants_report_drifting_keys(spark, tmp_path):
     got = sorted(tuple(r) for r in enrichment.rating_variants(spark, str(tmp_path)).collect())
     assert got == [("tt1", "7.1", "100", 1, t0, t0),
                    ("tt1", "7.2", "150", 2, t0 + dt.timedelta(days=3), t0 + dt.timedelta(days=5))]
+
+
+def test_rating_changes_compare_answers_within_and_across_days(spark, tmp_path):
+    # Made-up answers of one film: unchanged twice, changed at noon, unchanged overnight, changed days later.
+    answers = [("2024-06-01 08:00", 1, "7.0"), ("2024-06-01 09:00", 2, "7.0"), ("2024-06-01 12:00", 3, "7.1"),
+               ("2024-06-02 08:00", 4, "7.1"), ("2024-06-05 08:00", 6, "7.3"), ("2024-06-05 08:00", 5, "7.2")]
+    rows = [(n, "tt0000001", at, 200, '{"Type": "movie", "imdbRating": "%s", "imdbVotes": "10"}' % r) for at, n, r in answers]
+    rows += [(7, "tt0000001", "2024-06-01 10:00", 500, None), (8, "tt0000001", "2024-06-01 11:00", 200, '{"Type": "series"}'),
+             (9, "tt0000002", "2024-06-01 08:00", 200, '{"Type": "movie"}')]
+    stored = spark.createDataFrame(rows, "request_id long, title_id string, at string, status_code int, body string").selectExpr(
+        "request_id", "title_id", "'' AS request_url", "to_timestamp(at) AS requested_at", "status_code", "body",
+        "CAST(NULL AS string) AS error")
+    stored.write.parquet(str(tmp_path / "api_responses.parquet"))
+    changes = enrichment.rating_changes(spark, str(tmp_path)).selectExpr(
+        "title_id", "date_format(previous_at, 'd H')", "date_format(requested_at, 'd H')", "previous_rating", "imdb_rating")
+    assert sorted(map(tuple, changes.collect())) == [
+        ("tt0000001", "1 9", "1 12", "7.0", "7.1"), ("tt0000001", "2 8", "5 8", "7.1", "7.2"),
+        ("tt0000001", "5 8", "5 8", "7.2", "7.3")]
