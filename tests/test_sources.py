@@ -51,6 +51,25 @@ def test_permuted_header_binds_by_name(spark, tmp_dir):
     assert read_title_files(spark, a).select(*key).collect() == read_title_files(spark, b).select(*key).collect()
 
 
+def test_files_of_one_folder_may_order_columns_differently(spark, tmp_dir):
+    rows = [_row(f"tt000000{i}", f"title {i}") for i in range(5)]
+    _write(tmp_dir, "a.tsv.gz", HEADER, rows)
+    _write(tmp_dir, "b.tsv.gz", ["extra", *reversed(HEADER)], [r | {"extra": "x"} for r in rows])
+    got = read_title_files(spark, tmp_dir)
+    assert got.columns == [*HEADER, "src_file", "line_no"]
+    first, second = (got.where(F.col("src_file") == f).drop("src_file").orderBy("line_no").collect() for f in ("a.tsv.gz", "b.tsv.gz"))
+    assert first == second and len(first) == 5
+
+
+def test_damaged_files_are_errors(spark, tmp_dir):
+    _write(f"{tmp_dir}/a", "a.tsv.gz", HEADER[1:], [_row("tt0000001", "no key column")])
+    with pytest.raises(ValueError, match="a.tsv.gz"):
+        read_title_files(spark, f"{tmp_dir}/a")
+    _write(f"{tmp_dir}/b", "b.tsv.gz", HEADER, [_row("tt0000001", "one\ttoo many")])
+    with pytest.raises(Exception, match="wrong number of fields in b.tsv.gz, line 1"):
+        read_title_files(spark, f"{tmp_dir}/b").collect()
+
+
 def test_line_numbers_survive_split_plain_files(spark, tmp_dir):
     rows = [_row(f"tt{i:07d}", f"title number {i} " + "x" * 40) for i in range(3000)]
     _write(tmp_dir, "big.tsv", HEADER, rows, compress=False)
