@@ -9,9 +9,13 @@
    confirm it. Those still apart then try the members with most links so far.
    Connected components of these links merge nearly all groups.
 3. Within buckets that still hold several components, members of different
-   components are compared by their signature bits, and the pairs that may be
-   similar enough are confirmed on full sets. So no group is expanded into all
-   its pairs, and no link between two components is left out.
+   components are compared, each pair in the first bucket that it shares, by
+   signature bits and by parity bits. The latter say for each of 1,024 parts of
+   the hash space whether a set has an odd number of shingles there. Two sets
+   differ in at least as many shingles as parity bits, so this rules out pairs
+   just under the limit and never a link. The pairs left are confirmed on full
+   sets. So no group is expanded into all its pairs, and no link between two
+   components is left out.
 
 A pair at a similarity of exactly 0.8 shares no bucket with a probability of
 3 in a million, and fails the bit comparison with one of about 2 in a million.
@@ -34,6 +38,7 @@ from marquee.llm.words import chunks, mixed, shingle_sets
 HASHES, BAND_ROWS = 256, 6
 BANDS = HASHES // BAND_ROWS
 MOST_DIFFERENT_BITS = 48
+PARITY_BITS = 1024
 LEADER_ROUNDS = 2
 BROADCAST_ROWS = 2_000_000
 
@@ -42,7 +47,7 @@ _FACTORS = (_draw.integers(0, 1 << 32, HASHES, np.uint32) | np.uint32(1))[:, Non
 _SHIFTS = _draw.integers(0, 1 << 32, HASHES, np.uint32)[:, None]
 _BAND_NUMBERS = np.arange(1, BANDS + 1, dtype=np.uint64)
 
-SKETCH = "n_shingles long, class binary, b0 long, b1 long, b2 long, b3 long, bands array<long>"
+SKETCH = "n_shingles long, class binary, b0 long, b1 long, b2 long, b3 long, bands array<long>, parity array<long>"
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -62,28 +67,37 @@ def band_values(least: np.ndarray) -> np.ndarray:
     return mixed(total).view(np.int64)
 
 
+def _lists(rows: list) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32), np.concatenate(rows).astype(np.int64))
+
+
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each part of the hash space, whether it holds an odd number of the shingles."""
+    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketches(k: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
-                sizes, names, bits, bands = [], [], [], []
+                sizes, names, bits, bands, parity = [], [], [], [], []
                 for shingles in shingle_sets(part.column("text"), k):
                     sizes.append(len(shingles))
                     if not len(shingles):
-                        names.append(None), bits.append([0] * 4), bands.append([])
+                        names.append(None), bits.append([0] * 4), bands.append([]), parity.append([])
                         continue
                     least = minima(shingles)
                     names.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                     bits.append(np.packbits((least & 1).astype(np.uint8)).view(np.int64))
                     bands.append(band_values(least))
+                    parity.append(parity_bits(shingles))
                 bits = np.asarray(bits, np.int64).reshape(-1, 4)
-                offsets = np.cumsum([0, *map(len, bands)]).astype(np.int32)
-                values = np.concatenate(bands).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_hash"), pa.array(sizes, pa.int64()),
                      pa.array(names, pa.binary()), *(pa.array(bits[:, j].copy()) for j in range(4)),
-                     pa.ListArray.from_arrays(offsets, values)],
-                    ["doc_id", "text_hash", "n_shingles", "class", "b0", "b1", "b2", "b3", "bands"])
+                     _lists(bands), _lists(parity)],
+                    ["doc_id", "text_hash", "n_shingles", "class", "b0", "b1", "b2", "b3", "bands", "parity"])
     return sketch
 
 
@@ -109,6 +123,12 @@ def _different_bits(a: str, b: str):
     return sum((F.bit_count(F.col(f"{a}.b{j}").bitwiseXOR(F.col(f"{b}.b{j}"))) for j in range(4)), F.lit(0))
 
 
+def _near_enough(a: str, b: str, percent: int):
+    """Whether parity bits leave room for the wanted similarity; true for every pair that has it."""
+    different = sum((F.bit_count(F.col(f"{a}.parity")[j].bitwiseXOR(F.col(f"{b}.parity")[j])) for j in range(PARITY_BITS // 64)), F.lit(0))
+    return different * (100 + percent) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, classes: DataFrame, k: int, percent: int) -> DataFrame:
     """Those of the class pairs ``u, v`` whose full shingle sets are similar enough."""
     pairs = stored(pairs, "pairs")
@@ -134,7 +154,8 @@ def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
     classes = stored(
         sketches.where("class is not null").groupBy("class").agg(
             F.min(F.struct("doc_id", "text_hash")).alias("rep"), F.first("n_shingles").alias("n"),
-            *(F.first(f"b{j}").alias(f"b{j}") for j in range(4)), F.first("bands").alias("bands"))
+            *(F.first(f"b{j}").alias(f"b{j}") for j in range(4)), F.first("bands").alias("bands"),
+            F.first("parity").alias("parity"))
         .withColumn("id", F.monotonically_increasing_id()), "classes")
 
     in_buckets = classes.select("id", F.explode("bands").alias("bucket"))
@@ -161,12 +182,13 @@ def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
     mixed_buckets = (labelled.groupBy("bucket", "component").agg(F.count("*").alias("members"))
                      .groupBy("bucket").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("parts"))
                      .where("parts > 1").select("bucket", F.col("top.component").alias("top")))
-    apart = stored(labelled.join(mixed_buckets, "bucket"), "apart")
+    apart = stored(labelled.join(mixed_buckets, "bucket").join(classes.select("id", "bands", "parity"), "id"), "apart")
     across = (apart.where("component != top").alias("a").join(apart.alias("b"), "bucket")
               .where((F.col("a.component") != F.col("b.component"))
                      & ((F.col("b.component") == F.col("b.top")) | (F.col("a.id") < F.col("b.id")))
-                     & _alike("a", "b", percent))
-              .select(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v")).distinct())
+                     & _alike("a", "b", percent) & _near_enough("a", "b", percent)
+                     & (F.array_intersect("a.bands", "b.bands")[0] == F.col("bucket")))
+              .select(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v")))
     # One link between two components is as good as many.
     component = labelled.select("id", "component").distinct()
     joined = (_confirmed(across, texts, classes, k, percent).join(component.withColumnsRenamed({"id": "u", "component": "a"}), "u")

@@ -84,6 +84,30 @@ def test_near_duplicates_join_chains_of_gradual_edits(spark):
     assert got == brute_groups(rows, 2)
 
 
+def test_near_duplicates_around_the_limit_of_a_large_group(spark):
+    """Made-up copies of one text: a group with few edits each, and texts with so many that some just miss the limit."""
+    rng, text = random.Random(3), [f"t{i}" for i in range(120)]
+    rows = []
+    for key in range(150):
+        copy = list(text)
+        for at in rng.sample(range(120), 1 if key < 100 else rng.randrange(4, 9)):
+            copy[at] = f"new{key}x{at}"
+        rows.append((key, " ".join(copy)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()}
+    want = brute_groups(rows, 2)
+    assert got == want and 1 < len({component for _, component in want.values()}) < 51
+
+
+def test_parity_bits_never_exceed_the_difference():
+    draw = np.random.default_rng(4)
+    for size in (1, 50, 3000):
+        a, b = (np.unique(draw.integers(0, 4 * size, size).astype(np.uint64)) for _ in range(2))
+        bits = near_duplicates.parity_bits(a) ^ near_duplicates.parity_bits(b)
+        assert len(bits) == near_duplicates.PARITY_BITS // 64
+        assert sum(int(x).bit_count() for x in bits.view(np.uint64)) <= len(np.setxor1d(a, b))
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     got = near_duplicates.near_duplicates(odd_docs, 2).collect()
     assert len(got) == odd_docs.count()
