@@ -18,7 +18,7 @@
    components is left out.
 
 A pair at a similarity of exactly 0.8 shares no bucket with a probability of
-3 in a million, and fails the bit comparison with one of about 2 in a million.
+3 in a million, and fails the bit comparison with one of about 7 in a million.
 """
 
 from __future__ import annotations
@@ -67,6 +67,11 @@ def band_values(least: np.ndarray) -> np.ndarray:
     return mixed(total).view(np.int64)
 
 
+def signature_bits(least: np.ndarray) -> np.ndarray:
+    """One bit of each minimum. It is mixed first: the lowest bits of all hashes of a shingle hang together."""
+    return np.packbits((mixed(least.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+
+
 def _lists(rows: list) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32), np.concatenate(rows).astype(np.int64))
 
@@ -89,7 +94,7 @@ def _sketches(k: int):
                         continue
                     least = minima(shingles)
                     names.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                    bits.append(np.packbits((least & 1).astype(np.uint8)).view(np.int64))
+                    bits.append(signature_bits(least))
                     bands.append(band_values(least))
                     parity.append(parity_bits(shingles))
                 bits = np.asarray(bits, np.int64).reshape(-1, 4)

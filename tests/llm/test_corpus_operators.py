@@ -99,6 +99,16 @@ def test_near_duplicates_around_the_limit_of_a_large_group(spark):
     assert got == want and 1 < len({component for _, component in want.values()}) < 51
 
 
+def test_near_duplicates_of_short_texts(spark):
+    """Made-up texts of five words and the same with one more: four of five word pairs are shared, exactly the limit."""
+    rows = []
+    for n in range(1500):
+        text = " ".join(f"w{n}x{i}" for i in range(5))
+        rows += [(2 * n, text), (2 * n + 1, f"{text} more{n}")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), k=2).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == brute_groups(rows, 2)
+
+
 def test_parity_bits_never_exceed_the_difference():
     draw = np.random.default_rng(4)
     for size in (1, 50, 3000):
