@@ -1,5 +1,8 @@
 """Licence texts and notices to look for: (identifier, whether redistribution and commercial use are free, text)."""
 
+from collections.abc import Iterator
+from importlib.resources import files
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -53,7 +56,22 @@ LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON A
 CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
 SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+#: Licences in ``full_licenses`` that tie redistribution to conditions on the source code.
+COPYLEFT = ("GPL", "LGPL", "GFDL", "MPL")
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> Iterator[tuple[str, bool, str]]:
+    """The licences stored as files, each also without the advice on its use that follows the terms."""
+    for file in sorted(files(__package__).joinpath("full_licenses").iterdir(), key=lambda file: file.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        for version in {text, terms, terms + end}:
+            yield name, not name.startswith(COPYLEFT), version
+
+
 KNOWN_TEXTS = (
+    *full_texts(),
     ("MIT", True, MIT),
     ("MIT", True, "The MIT License (MIT)\n\n" + MIT),
     ("MIT", True, "MIT License\n\n" + MIT),
@@ -84,5 +102,5 @@ EQUIVALENTS = (
     ("non commercial", "noncommercial"), ("non infringement", "noninfringement"), ("per cent", "percent"),
     ("merchantibility", "merchantability"), ("organisation", "organization"), ("favour", "favor"), ("whilst", "while"),
     ("wilful", "willful"), ("fulfil", "fulfill"), ("acknowledgement", "acknowledgment"), ("creative commons by", "cc by"),
-    ("v2", "version 2"), ("v3", "version 3"),
+    ("v2", "version 2"), ("v3", "version 3"), ("https", "http"),
 )

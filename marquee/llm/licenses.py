@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from marquee.llm.license_texts import EQUIVALENTS, KNOWN_TEXTS
 
-COPYRIGHT_LINES = r"(?im)^[ \t#*/;>-]*+(copyright|\(c\)|©|all rights reserved)(?! notice| holder| owner).*$"
+#: Lines that name an owner; not those of a licence's terms that happen to start with the same word.
+COPYRIGHT_LINES = (
+    r"(?im)^[ \t#*/;>-]*+(copyright|\(c\)|©|all rights reserved)(?! (?:notice|holder|owner|licen[cs]e|law|interest|treaty|disclaimer"
+    r"|permission|statement|doctrine|you must|(?-i:and|or|the|on|are|if|resulting|including)\b)).*$")
 
 
 def canonical(text: Column) -> Column:

@@ -11,7 +11,7 @@ import pytest
 
 from marquee.llm import (decontamination, language, licenses, line_frequency, main_text, mixing, near_duplicates,
                          repeated_passages, sharding, url_filter)
-from marquee.llm.license_texts import MIT
+from marquee.llm.license_texts import KNOWN_TEXTS, MIT
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {code: code + 32 for code in range(65, 91)}
@@ -264,6 +264,17 @@ def test_licenses_in_other_spellings(spark, odd_docs):
     assert licenses.scan_licenses(odd_docs).count() == 0
 
 
+def test_full_license_texts(spark):
+    """Whole licences, with an owner filled in and without the advice after the terms."""
+    apache, gpl, mozilla = (next(text for name, _, text in KNOWN_TEXTS if name == wanted and "END OF TERMS" in text or name == wanted == "MPL-2.0")
+                            for wanted in ("Apache-2.0", "GPL-3.0-only", "MPL-2.0"))
+    rows = [(1, apache.replace("[yyyy] [name of copyright owner]", "2020 Somebody")), (2, gpl.split("END OF TERMS")[0]), (3, mozilla),
+            (4, re.sub(r"(?<=\S)\n *(?=\S)", " ", apache.split("END OF TERMS")[0])), (5, mozilla[:9000])]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("whole").collect()
+    assert {(r.doc_id, r.license, r.permissive) for r in got} == {
+        (1, "Apache-2.0", True), (2, "GPL-3.0-only", False), (3, "MPL-2.0", False), (4, "Apache-2.0", True)}
+
+
 def test_main_text_of_pages(spark):
     article = "<h1>Caf&eacute; &amp; bar</h1><p>First\n  part<br>goes&nbsp;on.</p>{}<p>Last <b>pa</b>rt.</p>"
     text = "Café & bar\nFirst part goes on.\nLast part."
