@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marquee.llm.example_pages import labelled_pages
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|title|svg|iframe|select|textarea|button|object|math)\b[^>]*>"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe|select|textarea|button|object|math)\b[^>]*>"
     r".*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<",
     re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -35,6 +35,9 @@ AREAS = frozenset(
 BLOCKS = AREAS | frozenset(
     "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary tbody td tfoot th thead tr".split())
 
+#: Tags of a page's head, which has no text but its title and may lack an end tag. They part no text and cost nothing.
+HEAD = frozenset("base head link meta".split())
+
 
 class Block(NamedTuple):
     text: str
@@ -72,6 +75,8 @@ def page_blocks(page: str) -> Iterator[Block]:
                 link_words += len(token[0].split()) if links else 0
             continue
         name, closing = name.lower(), bool(token[2])
+        if name in HEAD:
+            continue
         tags += 1
         if name == "a":
             links = 0 if closing else 1

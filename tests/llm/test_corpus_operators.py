@@ -288,6 +288,12 @@ def test_main_text_of_pages(spark):
         (1, text, len(text)), (2, "", 0), (None, "", 0), (3, "a < b & c", 9)]
 
 
+def test_main_text_without_end_of_head():
+    page = "<!doctype html><head><meta charset=utf-8><title>Title</title><style>p {}</style>%s<article><p>First part.<p>Last part.</article>"
+    for between in ("</head><body>", "<body>", ""):
+        assert main_text.main_text(page % between) == "First part.\nLast part."
+
+
 def test_url_rules_and_terms(spark):
     cases = {
         "https://a.example.org/es/1": "block", "https://EXAMPLE.org/en/12": "allow", "http://casino.example.org/x": "allow",
