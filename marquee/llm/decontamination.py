@@ -6,10 +6,14 @@ occurs, all near one diagonal. One vectorised pass marks the positions of a text
 whose q-gram any item has; only stretches with enough marks are looked at again,
 their q-grams are counted in overlapping diagonal bands, and bands that reach the
 bound are verified by alignment within the band.
+
+Items too short to allow edits are looked up as a whole: their text has to occur
+unchanged, from one word boundary to another.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,15 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from marquee.llm.words import chunks, text_bytes
+from marquee.llm.words import chunks, mixed, text_bytes
 
 Q = 8
 PIECE = 128
 LEAST_BYTES = 32
+LEAST_WORDS = 3
 BLOCK_BYTES = 16 << 20
 _TABLE_BITS = 22
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
+#: Characters of scripts that put no spaces between words: Thai to Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 _PLAIN = np.full(256, 32, np.uint8)
 for _byte in range(256):
     if _byte >= 128 or chr(_byte).isalnum():
@@ -73,11 +81,41 @@ class Index(NamedTuple):
     first: np.ndarray
     piece: np.ndarray
     at: np.ndarray
+    short: list[Piece]
+    starts: np.ndarray
+    lengths: dict[int, tuple[np.ndarray, np.ndarray]]
+
+
+def _tells(text: bytes) -> bool:
+    """Whether a short item has enough words to be known by; two characters without spaces count as a word."""
+    text = text.decode()
+    return len(text.encode()) >= Q and len(UNSPACED.findall(text)) // 2 + len(UNSPACED.sub(" ", text).split()) >= LEAST_WORDS
+
+
+def _whole(g: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position on, made from the q-grams that cover them."""
+    total = np.zeros(len(at), np.uint64)
+    for offset in (*range(0, length - Q, Q), length - Q):
+        total = mixed(total) + g[at + offset]
+    return total
+
+
+def _by_length(short: list[Piece]) -> tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]:
+    """Where the first q-grams of short items stand in a table, and for each length the items' sorted hashes."""
+    starts, lengths = np.zeros(1 << _TABLE_BITS if short else 0, bool), {}
+    for length in {len(piece.text) for piece in short}:
+        numbers = np.array([n for n, piece in enumerate(short) if len(piece.text) == length])
+        found = [grams(short[n].text) for n in numbers]
+        starts[_slots(np.array([g[0] for g in found]))] = True
+        keys = np.concatenate([_whole(g, np.zeros(1, np.int64), length) for g in found])
+        order = np.argsort(keys, kind="stable")
+        lengths[length] = keys[order], numbers[order]
+    return starts, lengths
 
 
 def build_index(ids: list, texts: list[str]) -> Index:
-    """Cut items into pieces of about ``PIECE`` bytes and index their q-grams; shorter ones than ``LEAST_BYTES`` are left out."""
-    pieces = []
+    """Cut items into pieces of about ``PIECE`` bytes and index their q-grams; ones under ``LEAST_BYTES`` are kept whole."""
+    pieces, brief = [], []
     for item, text in enumerate(texts):
         data = np.frombuffer((text or "").encode(), np.uint8)
         values = np.frombuffer(plain(data)[0].tobytes().strip(), np.uint8)
@@ -89,6 +127,8 @@ def build_index(ids: list, texts: list[str]) -> Index:
                 most = len(part) - Q + 1
                 edits = min(len(part) // 10, (most - len(part) // 5) // Q)
                 pieces.append(Piece(item, part, edits, most - edits * Q))
+            elif _tells(part.tobytes()):
+                brief.append(Piece(item, part, 0, len(part) - Q + 1))
     found = [grams(piece.text) for piece in pieces]
     every = np.concatenate([np.zeros(0, np.uint64), *found])
     order = np.argsort(every, kind="stable")
@@ -97,7 +137,7 @@ def build_index(ids: list, texts: list[str]) -> Index:
     table[_slots(values)] = True
     owner = np.repeat(np.arange(len(pieces)), [len(g) for g in found])
     at = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in found)])
-    return Index(ids, pieces, table, values, np.append(first, len(every)), owner[order], at[order])
+    return Index(ids, pieces, table, values, np.append(first, len(every)), owner[order], at[order], brief, *_by_length(brief))
 
 
 def fewest_edits(piece: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -125,14 +165,55 @@ def _crowded(marks: np.ndarray, width: int, least: int) -> np.ndarray:
     return at[np.cumsum(cover[:-1]) > 0]
 
 
+def _apart(before: str, after: str) -> bool:
+    """Whether a word can end between two characters."""
+    return not all(c.isalnum() and not UNSPACED.match(c) for c in (before, after))
+
+
+def _short_leaks(index: Index, data: np.ndarray, bounds: np.ndarray, values: np.ndarray, origin: np.ndarray,
+                 inner: np.ndarray, g: np.ndarray) -> Iterator[tuple[int, Piece, int]]:
+    """``text, piece, start`` for the first place of each short item in each text."""
+    at, done = np.flatnonzero(index.starts[_slots(g)]), set()
+    for length, (keys, numbers) in index.lengths.items():
+        near = at[at + length <= len(values)]
+        found = _whole(g, near, length)
+        low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, side="right")
+        for i in np.flatnonzero(high > low).tolist():
+            start, end = int(near[i]), int(near[i]) + length
+            text = int(np.searchsorted(inner, start, side="right")) - 1
+            if end > inner[text + 1]:
+                continue
+            first, last = origin[start], origin[end - 1] + 1
+            before = data[max(first - 4, bounds[text]):first].tobytes().decode(errors="ignore")[-1:]
+            after = data[last:min(last + 4, bounds[text + 1])].tobytes().decode(errors="ignore")[:1]
+            quoted = values[start:end].tobytes()
+            inside = quoted.decode(errors="ignore")
+            if not (_apart(before or " ", inside[:1]) and _apart(inside[-1:], after or " ")):
+                continue
+            for number in numbers[low[i]:high[i]].tolist():
+                if (text, number) not in done and index.short[number].text.tobytes() == quoted:
+                    done.add((text, number))
+                    yield text, index.short[number], start
+
+
 def leaks(index: Index, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
     """``text, item, start, end, edits`` for each piece found in each text, in characters of the text."""
     data, bounds = text_bytes(column)
-    if not index.pieces or not len(data):
+    if not (index.pieces or index.short) or not len(data):
         return
     values, origin = plain(data)
     inner = np.searchsorted(origin, bounds)
     g = grams(values)
+
+    def characters(text: int, start: int, end: int) -> tuple[int, int]:
+        first = (data[bounds[text]:origin[end - 1] + 1] & 0xC0) != 0x80
+        return int(first[:origin[start] - bounds[text]].sum()), int(first.sum())
+
+    if index.short:
+        for text, piece, start in _short_leaks(index, data, bounds, values, origin, inner, g):
+            yield text, piece.item, *characters(text, start, start + len(piece.text)), 0
+    if not index.pieces:
+        return
     width = max(len(piece.text) + piece.edits for piece in index.pieces)
     at = _crowded(index.table[_slots(g)], width, min(piece.shared for piece in index.pieces))
     where = np.minimum(np.searchsorted(index.grams, g[at]), len(index.grams) - 1)
@@ -167,8 +248,7 @@ def leaks(index: Index, column: pa.Array) -> Iterator[tuple[int, int, int, int,
                 continue
             first = end - fewest_edits(one.text[::-1], part[:end][::-1])[1]
         done.add((text, number))
-        characters = (data[bounds[text]:origin[start + end - 1] + 1] & 0xC0) != 0x80
-        yield text, one.item, int(characters[:origin[start + first] - bounds[text]].sum()), int(characters.sum()), edits
+        yield text, one.item, *characters(text, start + first, start + end), edits
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[Index]:
@@ -185,8 +265,10 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with all its columns and ``leaks``, an array with an entry for each item of ``benchmark`` in ``text``.
 
     An entry has ``item_id``, ``start`` and ``end`` (characters), ``edits`` and
-    ``share``, the part of the item's pieces that was found. Null, blank and
-    short items (under ``LEAST_BYTES``) match nothing; a null text has no leaks.
+    ``share``, the part of the item's pieces that was found. Items under
+    ``LEAST_BYTES`` match only unchanged and as whole words. Null and blank items
+    and those under ``LEAST_WORDS`` words, which tell nothing by themselves,
+    match nothing; a null text has no leaks.
     A column called ``leaks`` is replaced.
     """
     kind = benchmark.schema["item_id"].dataType
@@ -198,7 +280,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def finder(shared: Broadcast):
         def find(texts: pa.Array) -> pa.Array:
-            pieces, found, before = Counter(piece.item for piece in shared.value.pieces), [{} for _ in range(len(texts))], 0
+            pieces, found, before = Counter(piece.item for piece in shared.value.pieces + shared.value.short), [{} for _ in range(len(texts))], 0
             for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
                 for text, item, start, end, edits in leaks(shared.value, part.column("text")):
                     old = found[before + text].get(item, (start, end, 0, 0.0))

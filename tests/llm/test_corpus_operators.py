@@ -256,6 +256,18 @@ def test_leaks_survive_edits(spark, odd_docs):
     assert decontamination.without_leaks(odd_docs, benchmark.limit(0)).columns == odd_docs.columns
 
 
+def test_leaks_of_short_items(spark):
+    items = [(1, "What is the capital of France?"), (2, "法国的首都是哪里？"), (3, "Yes, indeed"), (4, "Who wrote Hamlet?"), (5, " ".join(["long"] * 20))]
+    texts = {"She asked: “what is the capital of FRANCE?” Nobody knew.": [(1, "what is the capital of FRANCE")],
+             "What is the capital of Frances": [], "Somewhat is the capital of France": [], "What is a capital of France?": [], "Yes, indeed": [],
+             "请问法国的首都是哪里？谢谢": [(2, "法国的首都是哪里？")], "é who wrote\nHamlet": [(4, "who wrote\nHamlet")], "Who wrote": [], "Hamlet?": []}
+    for benchmark in (items, items[:4]):
+        got = decontamination.with_leaks(spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1),
+                                         spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+        assert {r.text: [(x.item_id, r.text[x.start:x.end]) for x in r.leaks] for r in got} == texts
+        assert all((x.edits, x.share) == (0, 1.0) for r in got for x in r.leaks)
+
+
 def test_licenses_in_other_spellings(spark, odd_docs):
     rows = [(1, f"Copyright (c) 2020 Somebody\n\n{MIT.lower().replace(',', '')}"), (2, "An article.\nReleased under the MIT LICENCE"),
             (3, "It mentions that others released under the MIT License what they wrote."), (4, None)]
