@@ -15,6 +15,7 @@ WHITE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+SMALL_HOST_DOCUMENTS = 3
 
 
 def _without(text: Column | str, characters: str) -> Column:
@@ -57,12 +58,13 @@ def _line_hash(line: Column) -> Column:
 
 
 def judge_lines(docs: DataFrame, host: str = "source", min_documents: int = 20, min_share: float = 0.02,
-                max_removed: float = 0.7) -> DataFrame:
+                max_removed: float = 0.7, many_documents: int = 1000) -> DataFrame:
     """Judge every row of ``docs(doc_id, text, <host>)`` by base rules and by its common lines.
 
-    A line (lower-cased, white space joined) is common if at least
-    ``min_documents`` different texts of a host and more than ``min_share`` of
-    them hold it. Copies of one text count once, so copying a document does not
+    A line (lower-cased, white space joined) is common if ``many_documents``
+    different texts of a host hold it, however large the host is, or more than
+    ``min_share`` of them and at least ``min_documents``. For a host with few
+    texts half of them are enough, but no fewer than three. Copies of one text count once, so copying a document does not
     condemn it. A document is rejected if common lines hold more than
     ``max_removed`` of its characters, if it has under 50 words, or if over half
     of its words lie in repeated three-word windows.
@@ -82,9 +84,11 @@ def judge_lines(docs: DataFrame, host: str = "source", min_documents: int = 20,
 
     texts = rows.groupBy("host", "text_hash").agg(F.first(F.array_distinct("lines.line")).alias("lines"))
     hosts = texts.groupBy("host").agg(F.count("*").alias("texts"))
+    enough = F.least(F.lit(min_documents), F.greatest(F.lit(SMALL_HOST_DOCUMENTS), F.ceil(F.col("texts") / 2)))
+    frequent = (F.col("n") >= many_documents) | ((F.col("n") >= enough) & (F.col("n") > min_share * F.col("texts")))
     common = (texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
-              .where(F.col("n") >= min_documents).withColumnRenamed("host", "of")
-              .join(hosts, F.col("of").eqNullSafe(F.col("host"))).where(F.col("n") > min_share * F.col("texts"))
+              .where(F.col("n") >= min(min_documents, many_documents, SMALL_HOST_DOCUMENTS)).withColumnRenamed("host", "of")
+              .join(hosts, F.col("of").eqNullSafe(F.col("host"))).where(frequent)
               .select("of", F.col("line").alias("common")))
     removed = (rows.select("row", "host", F.inline("lines"))
                .join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))

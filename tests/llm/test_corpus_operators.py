@@ -238,6 +238,13 @@ def test_line_frequency_counts_and_verdicts(spark, stored_docs, odd_docs):
     assert line_frequency.judge_lines(odd_docs).count() == odd_docs.count()
 
 
+def test_common_lines_of_large_and_small_hosts(spark):
+    large = spark.range(60_000).selectExpr("id as doc_id", "concat(if(id % 60 = 0, 'A footer\\n', ''), 'text ', id) as text", "'large' as source")
+    small = spark.range(100_000, 100_005).selectExpr("id", "concat('A footer\\n', if(id < 100002, 'A pair\\n', ''), 'text ', id)", "'small'")
+    got = line_frequency.judge_lines(large.union(small)).where("common_chars > 0").select("doc_id", "common_chars").collect()
+    assert {tuple(r) for r in got} == {(i, 7) for i in (*range(0, 60_000, 60), *range(100_000, 100_005))}
+
+
 def test_leaks_survive_edits(spark, odd_docs):
     rng = random.Random(8)
     items = [(i, " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(12 + 4 * i))) for i in range(12)]
