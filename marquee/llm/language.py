@@ -201,14 +201,20 @@ def held_out() -> Column:
 
 
 def learn_languages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Network:
-    """Train on at most ``documents`` labelled rows, the ones with the smallest hashed id.
+    """Train on at most ``documents`` labelled rows, about equally many of each language.
 
+    Rows are taken by their hashed place among those of their language, so a
+    language with few rows is there with all of them, however many others have.
     Of each, a window of ``SAMPLE_CHARACTERS`` characters at a hashed place is used.
     """
     place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(1)))
-    chosen = (docs.where(~held_out()).where("lang is not null and text is not null")
-              .select("doc_id", "lang", F.substring("text", (place + 1).cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "lang", "text").limit(documents).collect())
+    labelled = docs.where(~held_out()).where("lang is not null and text is not null")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("_rows"))
+    turn = (F.xxhash64("doc_id", "text") / F.lit(2.0 ** 64) + 0.5) * F.col("_rows")
+    chosen = (labelled.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang")
+              .select("doc_id", "lang", turn.alias("turn"),
+                      F.substring("text", (place + 1).cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text"))
+              .orderBy("turn", "doc_id", "lang", "text").limit(documents).collect())
     return train([row.text for row in chosen], [row.lang for row in chosen])
 
 

@@ -354,6 +354,14 @@ def test_languages_of_held_out_documents(stored_docs, odd_docs):
     assert language.with_known_language(odd_docs).columns == odd_docs.columns
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "train", lambda texts, labels: Counter(labels))
+    docs = spark.range(6000).selectExpr("id as doc_id", "concat('text ', id) as text", "case when id < 9 then 'fr' when id < 2000 then 'de' else 'en' end as lang")
+    drawn = language.learn_languages(docs, 100)
+    assert drawn["fr"] == docs.where("lang = 'fr'").where(~language.held_out()).count() > 0
+    assert sum(drawn.values()) == 100 and min(drawn["de"], drawn["en"]) > 25
+
+
 def test_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
     for operator in (near_duplicates.near_duplicates, near_duplicates.without_near_duplicates, repeated_passages.repeated_passages,
