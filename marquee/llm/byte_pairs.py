@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -23,11 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marquee.llm.words import chunks
+
 VOCABULARY_FILE = "byte_bpe_50k.json"
 WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # ``regex`` and the tokenizers library know different versions of Unicode. They agree on all characters but these.
 UNSURE = regex.compile(r"[^\0-\u0557\u0900-\u0c5b\u0d00-\u208e\u20a0-\ua7cd\uac00-\ud7a3\uff00-\uffef]")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -51,7 +53,6 @@ class BytePairs:
             raise ValueError("added tokens that take more than their own text are not supported")
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.splitter = Tokenizer.from_str(definition).pre_tokenizer
-        self.characters = characters
 
         count = max([*self.ids.values(), *self.special.values()]) + 1
         self.texts = [b""] * count
@@ -184,15 +185,19 @@ def vocabulary(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encoded(text: Column | str, definition) -> Column:
-    """The token ids of a text column as ``array<int>``; a null or empty text has none."""
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        tokens = _loaded(definition.value).encode(texts.to_pylist())
-        ends = np.cumsum([0, *map(len, tokens)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*tokens, np.zeros(0, np.int32)])))
+def encoded(docs: DataFrame, definition) -> DataFrame:
+    """``doc_id, ids`` for every row of ``docs(doc_id, text)``: its token ids, none for a null or empty text."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = _loaded(definition.value)
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                tokens = pairs.encode(part["text"].to_pylist())
+                ends = pa.array(np.cumsum([0, *map(len, tokens)]), pa.int32())
+                ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(tokens)))
+                yield pa.record_batch([part["doc_id"], ids], ["doc_id", "ids"])
 
-    return encode(text)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
 
 
 def decoded(tokens: Column | str, definition) -> Column:
@@ -200,7 +205,7 @@ def decoded(tokens: Column | str, definition) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         pairs = _loaded(definition.value)
-        return pa.array([pairs.decode(tokens or ()) for tokens in lists.to_pylist()], pa.string())
+        return pa.array((pairs.decode(tokens.values.to_numpy().tolist()) if tokens.is_valid else "" for tokens in lists), pa.string())
 
     return decode(tokens)
 
@@ -212,8 +217,7 @@ def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     the tokens. Repeated rows are each encoded; a null text counts as empty.
     """
     definition = vocabulary(docs.sparkSession, path)
-    tokens = docs.select("doc_id", encoded("text", definition).alias("ids"))
-    return tokens.select(
+    return encoded(docs, definition).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(decoded("ids", definition), 256).alias("decoded_sha256"))
