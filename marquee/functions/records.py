@@ -9,6 +9,8 @@ are array expressions over that map, so a record never leaves the JVM.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ DETAIL_COLUMNS = [
 
 MAP_TYPE = "map<string,string>"
 
+# A key that no body holds; it marks the end of the text that the JSON reader is given.
+_END = f"end-{uuid.uuid4().hex}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,11 +38,14 @@ def decode_object(body: Column | str) -> Column:
     """The body's top-level keys mapped to text, or null when it is not one JSON object.
 
     Spark's reader stops after the first complete value. The body is therefore
-    read as the first of exactly two array elements, so text after its closing
-    brace makes it invalid. A repeated key keeps its last value.
+    read as the first of exactly two array elements, the second being a mark of our
+    own, so text after its closing brace makes it invalid. A repeated key keeps its
+    last value.
     """
-    parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit(",{}]")), f"array<{MAP_TYPE}>", {"allowSingleQuotes": "false"})
-    one = F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 2, _last_values(F.get(p, F.lit(0)))))
+    parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit(f',{{"{_END}":""}}]')), f"array<{MAP_TYPE}>", _STRICT)
+    whole = F.transform(F.array(parsed), lambda p: F.when(
+        (F.size(p) == 2) & F.map_contains_key(F.get(p, F.lit(1)), F.lit(_END)), F.get(p, F.lit(0))))
+    one = F.transform(whole, _last_values)
     return F.get(one, F.lit(0))
 
 

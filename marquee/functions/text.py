@@ -1,5 +1,5 @@
-"""Text normalisation: Unicode whitespace stripping and the match form used
-to compare listed titles with catalogue titles loosely."""
+"""Text normalisation: Unicode whitespace stripping and the forms used to
+compare listed titles with catalogue titles loosely or by similarity."""
 
 from __future__ import annotations
 
@@ -40,3 +40,28 @@ def loose_form(text: str | None) -> str | None:
 def loose_form_udf(texts: pd.Series) -> pd.Series:
     """Arrow-batched form of :func:`loose_form` for a text column."""
     return texts.map(loose_form, na_action="ignore")
+
+
+class _LettersOnly(dict):
+    """Keeps letters, marks and decimal digits; anything else becomes a space."""
+
+    def __missing__(self, code: int) -> int:
+        category = unicodedata.category(chr(code))
+        self[code] = code if category[0] in "LM" or category == "Nd" else 32
+        return self[code]
+
+
+_letters_only = _LettersOnly()
+
+
+def search_form(text: str) -> str:
+    """NFKC, full case folding, words joined by single spaces, and a space at both ends."""
+    folded = unicodedata.normalize("NFKC", text).casefold()
+    words = [word for word in folded.translate(_letters_only).split(" ") if word]
+    return f" {' '.join(words)} "
+
+
+@F.pandas_udf(StringType())
+def search_form_udf(texts: pd.Series) -> pd.Series:
+    """Arrow-batched form of :func:`search_form` for a text column."""
+    return texts.map(search_form, na_action="ignore")

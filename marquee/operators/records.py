@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +92,24 @@ def movie_records(responses: DataFrame) -> DataFrame:
                           R.fits_details(uppers).alias("fits"), unknown.alias("unknown_keys"))
 
 
+def movie_answers(*responses: DataFrame) -> DataFrame:
+    """``title_id, answer`` for every status-200 movie record in several tables of responses.
+
+    ``answer`` is a struct that sorts by ``requested_at``, ``request_id`` and the
+    table's position among ``responses``; it also holds ``imdb_rating`` and
+    ``imdb_votes`` as the service's text.
+    """
+    parts = []
+    for source, table in enumerate(responses):
+        fields = F.col("fields")
+        movies = with_fields(table).where((F.col("status_code") == 200) & fields.isNotNull() & R.is_movie(fields))
+        parts.append(movies.select("title_id", F.struct(
+            "requested_at", "request_id", F.lit(source).alias("source"),
+            F.try_element_at(fields, F.lit("imdbRating")).alias("imdb_rating"),
+            F.try_element_at(fields, F.lit("imdbVotes")).alias("imdb_votes")).alias("answer")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def upper_case_columns(records: DataFrame) -> DataFrame:
     """Upper-case a batch's top-level column names; colliding names stop the batch.
 

@@ -519,48 +519,3 @@ v AS (SELECT title_id, imdb_rating, imdb_votes, count(*) AS n_answers,
              min(requested_at) AS first_seen, max(requested_at) AS last_seen
       FROM m GROUP BY title_id, imdb_rating, imdb_votes)
 SELECT * FROM v WHERE title_id IN (SELECT title_id FROM v GROUP BY title_id HAVING count(*) >= 2)"""
-
-
-def rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each change of a film's imdbRating or imdbVotes between consecutive movie answers.
-
-    One row per change: the key, the times of both answers and both values of
-    each field. Answers with equal times follow their request ids. Answers are
-    compared within a day first; only a day's first answer and its changes
-    are then compared across days, so a key requested very often is never
-    sorted whole in one task.
-    """
-    decoded = RO.with_fields(_responses(spark, tables_dir))
-    fields = F.col("fields")
-    movies = decoded.where((F.col("status_code") == 200) & fields.isNotNull() & R.is_movie(fields))
-    answers = movies.select("title_id", F.struct(
-        "requested_at", "request_id", F.try_element_at(fields, F.lit("imdbRating")).alias("imdb_rating"),
-        F.try_element_at(fields, F.lit("imdbVotes")).alias("imdb_votes")).alias("new"))
-    of_day = Window.partitionBy("title_id", utc_date("new.requested_at")).orderBy("new")
-    changed = ~(F.col("new.imdb_rating").eqNullSafe(F.col("old.imdb_rating"))
-                & F.col("new.imdb_votes").eqNullSafe(F.col("old.imdb_votes")))
-    whole_day = of_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    kept = answers.withColumns({"old": F.lag("new").over(of_day), "day_end": F.last("new").over(whole_day)}).where(
-        F.col("old").isNull() | changed)
-    # A day's first answer follows the last one of the day before, which every kept row of that day names.
-    before = F.lag("day_end").over(Window.partitionBy("title_id").orderBy("new"))
-    changes = kept.withColumn("old", F.coalesce("old", before)).where(F.col("old").isNotNull() & changed)
-    return changes.select(
-        "title_id", F.col("old.requested_at").alias("previous_at"), "new.requested_at",
-        F.col("old.imdb_rating").alias("previous_rating"), "new.imdb_rating",
-        F.col("old.imdb_votes").alias("previous_votes"), "new.imdb_votes")
-
-
-RATING_CHANGES_SQL = f"""
-WITH m AS (
-  SELECT title_id, requested_at, request_id, json_extract_string(b, '$.imdbRating') AS imdb_rating,
-         json_extract_string(b, '$.imdbVotes') AS imdb_votes
-  FROM (SELECT *, {_OBJECT_BODY_SQL} AS b FROM api_responses)
-  WHERE status_code = 200 AND json_extract_string(b, '$.Type') = 'movie'),
-c AS (SELECT title_id, lag(requested_at) OVER w AS previous_at, requested_at,
-             lag(imdb_rating) OVER w AS previous_rating, imdb_rating,
-             lag(imdb_votes) OVER w AS previous_votes, imdb_votes, row_number() OVER w AS n
-      FROM m WINDOW w AS (PARTITION BY title_id ORDER BY requested_at NULLS FIRST, request_id NULLS FIRST,
-                          imdb_rating NULLS FIRST, imdb_votes NULLS FIRST))
-SELECT * EXCLUDE (n) FROM c
-WHERE n > 1 AND (previous_rating IS DISTINCT FROM imdb_rating OR previous_votes IS DISTINCT FROM imdb_votes)"""

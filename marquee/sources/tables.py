@@ -45,6 +45,7 @@ SCHEMAS: dict[str, StructType] = {
     "catalogue": CATALOGUE,
     "movie_details": MOVIE_DETAILS,
     "api_responses": API_RESPONSES,
+    "refresh_responses": API_RESPONSES,
     "listing_pages": LISTING_PAGES,
     "cinemas": CINEMAS,
 }
