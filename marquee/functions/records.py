@@ -84,6 +84,11 @@ def has_collision(uppers: Column) -> Column:
     return F.size(F.array_distinct(uppers)) < F.size(uppers)
 
 
+def colliding_keys(uppers: Column) -> Column:
+    """Sorted upper-cased keys that two or more keys of one record share."""
+    return F.array_sort(F.array_distinct(F.filter(uppers, lambda u: F.size(F.filter(uppers, lambda v: v == u)) > 1)))
+
+
 def fits_details(uppers: Column) -> Column:
     """A record fits the details table: no collisions and only known columns."""
     return (~has_collision(uppers)) & (F.size(extra_keys(uppers)) == 0)

@@ -84,14 +84,24 @@ def movie_records(responses: DataFrame) -> DataFrame:
     decoded = with_fields(responses).where(
         (F.col("status_code") == 200) & F.col("fields").isNotNull() & R.is_movie(F.col("fields")))
     uppers = F.col("uppers")
-    colliding = F.array_sort(F.array_distinct(F.filter(
-        uppers, lambda u: F.size(F.filter(uppers, lambda v: v == u)) > 1)))
-    unknown = F.array_sort(F.array_distinct(F.concat(R.extra_keys(uppers), colliding)))
+    unknown = F.array_sort(F.array_distinct(F.concat(R.extra_keys(uppers), R.colliding_keys(uppers))))
     return decoded.select("request_id", "title_id", "requested_at",
                           *R.detail_values(F.col("fields"), uppers),
                           R.fits_details(uppers).alias("fits"), unknown.alias("unknown_keys"))
 
 
+def uncollided_records(responses: DataFrame) -> DataFrame:
+    """The detail columns of every JSON object body; a record with colliding keys fails the job that reads it."""
+    named = F.transform(F.map_keys("fields"), lambda k: F.struct(k.alias("key"), F.upper(k).alias("column")))
+    colliding = F.filter(named, lambda n: F.array_contains(R.colliding_keys(F.col("uppers")), n["column"]))
+    error = F.concat(F.lit("keys collide once upper-cased in request "), F.col("request_id").cast("string"), F.lit(": "),
+                     F.array_join(F.transform(colliding, lambda n: n["key"]), ", "))
+    # The check yields the record itself, so no plan can read a record without it.
+    checked = F.when(R.has_collision(F.col("uppers")), F.raise_error(error)).otherwise(F.struct("fields", "uppers"))
+    records = with_fields(responses).where(F.col("fields").isNotNull()).select(F.inline(F.array(checked)))
+    return records.select(*R.detail_values(F.col("fields"), F.col("uppers")))
+
+
 def movie_answers(*responses: DataFrame) -> DataFrame:
     """``title_id, answer`` for every status-200 movie record in several tables of responses.
 

@@ -283,30 +283,34 @@ FROM api_responses WHERE error IS NOT NULL"""
 
 # ---------------------------------------------------------------- landing details
 
-def not_landed(records: DataFrame, details: DataFrame) -> DataFrame:
-    """Records whose requested key and own key the details table both lacks.
+def detail_keys(details: DataFrame) -> DataFrame:
+    """The keys of a details table as ``title_id``."""
+    return details.select(F.col("IMDBID").alias("title_id"))
 
-    The two can differ: a service may answer with the record of another key.
-    """
-    missing = new_rows_anti_join(records, details, "title_id", "IMDBID")
-    return missing.join(details.select("IMDBID"), "IMDBID", "left_anti")
+
+def not_stored(records: DataFrame, details: DataFrame) -> DataFrame:
+    """Records of which the details table holds no exact copy, to finish a landing that stopped halfway."""
+    whole = F.to_json(F.struct(*R.DETAIL_COLUMNS)).alias("_record")
+    return records.withColumn("_record", whole).join(details.select(whole), "_record", "left_anti").drop("_record")
 
 
-def first_fitting_per_key(records: DataFrame, details: DataFrame) -> DataFrame:
-    """From decoded movie records, the earliest fitting record per key not landed yet.
+def first_fitting_per_key(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """From decoded movie records, the earliest fitting one per requested key that is not among ``landed(title_id)``.
 
     Earliest is by ``(requested_at, request_id)``; the choice is a grouped
-    minimum over a struct, which combines map-side even for a hot key.
+    minimum over a struct, which combines map-side even for a hot key. Only the
+    requested key counts: a service may answer with the record of another key,
+    or with one that has none.
     """
     packed = F.struct("requested_at", "request_id", *R.DETAIL_COLUMNS)
     first = records.where(F.col("fits")).groupBy("title_id").agg(F.min(packed).alias("_r"))
-    landed = first.select("title_id", *[F.col(f"_r.{c}").alias(c) for c in R.DETAIL_COLUMNS])
-    return not_landed(landed, details).select(*R.DETAIL_COLUMNS)
+    records = first.select("title_id", *[F.col(f"_r.{c}").alias(c) for c in R.DETAIL_COLUMNS])
+    return new_rows_anti_join(records, landed, "title_id")
 
 
 def earliest_fitting_records(responses: DataFrame, details: DataFrame) -> DataFrame:
     """Per key, the earliest movie record that fits the details table, for keys not landed yet."""
-    return first_fitting_per_key(RO.movie_records(responses), details)
+    return first_fitting_per_key(RO.movie_records(responses), detail_keys(details)).select(*R.DETAIL_COLUMNS)
 
 
 def misfits(records: DataFrame) -> DataFrame:

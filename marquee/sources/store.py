@@ -63,6 +63,14 @@ def append_if_nonempty(spark: SparkSession, df: DataFrame, table: str) -> bool:
     return True
 
 
+def append_or_create(spark: SparkSession, df: DataFrame, table: str, root: str) -> None:
+    """Append to ``table``, which is created below ``root`` if it doesn't exist."""
+    if spark.catalog.tableExists(table):
+        append_if_nonempty(spark, df, table)
+    else:
+        create_table(spark, table, df, f"{root.rstrip('/')}/{table.replace('.', '_')}-{uuid.uuid4().hex[:12]}")
+
+
 def append_strict(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Append a batch to ``table``; a column the table lacks rejects the whole batch
     before anything is written, naming the columns. Missing columns become null."""
@@ -127,7 +135,7 @@ def append_evolving(spark: SparkSession, df: DataFrame, table: str) -> list[str]
     target_lower = {f.name.lower() for f in spark.table(table).schema.fields}
     added = [f for f in df.schema.fields if f.name.lower() not in target_lower]
     if added:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+        columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in added)
         spark.sql(f"ALTER TABLE {_quote(table)} ADD COLUMNS ({columns})")
         spark.catalog.refreshTable(table)
     append_strict(spark, df, table)
