@@ -40,6 +40,7 @@ def labelled_pages() -> Iterator[tuple[str, str]]:
             body = f"<h1>Title {number}</h1><p>{first}</p>{{}}<ul><li>A point</li></ul><table><tr><td>9</td></tr></table><p>{second}</p>"
             text = f"Title {number}\n{first}\nA point\n9\n{second}"
             yield f"<body>{noise}{article.format(body.format(''))}{noise}</body>", text
-            yield f"<body>{article.format(body.format(noise))}</body>", text
+            if "<li><a" not in noise or not article.startswith(("<article", "<main")):  # an article may list its sources
+                yield f"<body>{article.format(body.format(noise))}</body>", text
     for article in ARTICLES[:3]:
         yield f"<body><div>Something else entirely</div>{article.format(f'<p>{first}</p>')}<p>Something else entirely</p></body>", first

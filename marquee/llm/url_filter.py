@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 #: One of these is enough to reject a URL.
 STRICT_TERMS = (
-    "adult", "camgirl", "camgirls", "casino", "casinos", "cialis", "escort", "escorts", "hardcore", "hentai",
-    "malware", "milf", "nsfw", "phishing", "porn", "porno", "sex", "spam", "viagra", "warez", "xxx",
+    "camgirl", "camgirls", "casino", "casinos", "cialis", "hentai", "milf", "nsfw", "porn", "porno", "viagra", "warez", "xxx",
 )
-#: These count only together: harmless words that unwanted sites combine.
-SOFT_TERMS = (
-    "ad", "ads", "adserver", "affiliate", "banner", "bet", "bets", "betting", "bonus", "cheap", "click", "coupon",
-    "crack", "dating", "deals", "diet", "discount", "farm", "free", "gamble", "hot", "jackpot", "keygen", "loan",
-    "loans", "lottery", "nude", "payday", "pharmacy", "pill", "pills", "poker", "popup", "prize", "replica",
-    "singles", "slots", "track", "tracker", "tracking", "win", "winner",
-)
-SOFT_LIMIT = 2
+#: These count only together, by weight: words of unwanted sites that others use too, and harmless words that such sites add.
+SOFT_TERMS = {
+    2: ("adserver", "adult", "affiliate", "bet", "bets", "betting", "dating", "escort", "escorts", "gamble", "hardcore", "jackpot",
+        "keygen", "lottery", "malware", "nude", "payday", "phishing", "pills", "poker", "popup", "replica", "sex", "slots", "spam"),
+    1: ("ad", "ads", "banner", "bonus", "cheap", "click", "coupon", "crack", "deals", "diet", "discount", "farm", "free", "hot", "loan",
+        "loans", "pharmacy", "pill", "prize", "singles", "track", "tracker", "tracking", "win", "winner"),
+}
+SOFT_LIMIT = 3
 
 
 class Rule(NamedTuple):
@@ -35,7 +34,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("allow", "org", "/"),
     Rule("block", "example.org", "/es/"),
-    Rule("allow", "example.org", "/en/1"),
+    Rule("block", "example.org", "/en/1"),
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
@@ -44,26 +43,29 @@ RULES = (
 @cache
 def _vocabulary() -> ahocorasick.Automaton:
     terms = ahocorasick.Automaton()
-    for strict, words in ((True, STRICT_TERMS), (False, SOFT_TERMS)):
+    for weight, words in ((0, STRICT_TERMS), *SOFT_TERMS.items()):
         for word in words:
-            terms.add_word(word, (word, strict))
+            terms.add_word(word, (word, weight))
     terms.make_automaton()
     return terms
 
 
-def term_hits(url: str | None) -> tuple[int, int]:
-    """Distinct strict and soft terms that stand alone in a URL, with no letter or digit on either side."""
+def term_hits(url: str | None) -> tuple[int, int, int]:
+    """Distinct strict and soft terms that stand alone in a URL, with no letter or digit on either side, and the weight of the soft ones."""
     url = (url or "").lower()
-    strict, soft = set(), set()
-    for end, (word, is_strict) in _vocabulary().iter(url):
+    strict, soft = set(), {}
+    for end, (word, weight) in _vocabulary().iter(url):
         before, after = url[end - len(word):end - len(word) + 1] if end >= len(word) else "", url[end + 1:end + 2]
         if not before.isalnum() and not after.isalnum():
-            (strict if is_strict else soft).add(word)
-    return len(strict), len(soft)
+            if weight:
+                soft[word] = weight
+            else:
+                strict.add(word)
+    return len(strict), len(soft), sum(soft.values())
 
 
 def _hits(urls: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([term_hits(url) for url in urls], columns=["strict", "soft"])
+    return pd.DataFrame([term_hits(url) for url in urls], columns=["strict", "soft", "weight"])
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -79,17 +81,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     A rule fits its host and all subdomains if the path starts with the rule's.
     The longest fitting rule decides (the first listed of equal ones). Other URLs
-    are blocked for one strict term or ``SOFT_LIMIT`` distinct soft ones. A null
-    URL fits no rule, has no terms and is allowed.
+    are blocked for one strict term, or for distinct soft ones that together weigh
+    ``SOFT_LIMIT``, which no single one does. A null URL fits no rule, has no terms and
+    is allowed. Repeated rows are each judged.
     """
     host, path = host_and_path(F.col("url"))
-    hits = F.pandas_udf(_hits, "strict int, soft int")
+    hits = F.pandas_udf(_hits, "strict int, soft int, weight int")
     rows = pages.select("page_id", host.alias("host"), path.alias("path"), hits("url").alias("hits"))
     rule = verdict = F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: -len(r.host + r.path))[::-1]:
         fits = ((F.col("host") == r.host) | F.col("host").endswith(f".{r.host}")) & F.col("path").startswith(r.path)
         rule, verdict = F.when(fits, r.host + r.path).otherwise(rule), F.when(fits, r.verdict).otherwise(verdict)
-    unwanted = (F.col("hits.strict") > 0) | (F.col("hits.soft") >= SOFT_LIMIT)
+    unwanted = (F.col("hits.strict") > 0) | (F.col("hits.weight") >= SOFT_LIMIT)
     return rows.select("page_id", "host", "path", rule.alias("rule"),
                        F.coalesce(verdict, F.when(unwanted, "block").otherwise("allow")).alias("verdict"),
                        F.col("hits.strict").alias("strict_terms"), F.col("hits.soft").alias("soft_terms"))

@@ -313,12 +313,42 @@ def test_main_text_without_end_of_head():
         assert main_text.main_text(page % between) == "First part.\nLast part."
 
 
+def test_ordinary_markup_keeps_the_whole_article():
+    first, second, menu = "<p>First part of it.</p>", "<p>Second part of it.</p>", "<nav><a href='/'>Home</a></nav>"
+    article, expected = f"<article>{first}{second}</article>", "First part of it.\nSecond part of it."
+    pages = {
+        f'<nav><svg class="i"/><a href="/">Home</a></nav>{article}': expected,
+        f'{menu}<article>{first}<svg class="i"/>{second}</article>': expected,
+        f'{menu}<div class="layout has-sidebar">{article}<div class="sidebar">More</div></div>': expected,
+        f'{menu}<div class="sidebar-layout">{article}<aside>More</aside></div>': expected,
+        f'{menu}<div class="content no-sidebar">{first}{second}</div>': expected,
+        f'{menu}<article class="post category-advertising">{first}{second}</article>': expected,
+        f"<nav><ul><li><a href='/'>Home</a></li></ul>{article}": expected,
+        f"{menu}<article>{first}<p>So <math><mi>x</mi></math> is.</p></article>": "First part of it.\nSo x is.",
+        f"{menu}<article>{first}<ul><li><a href='/a'>Source</a></li></ul></article>": "First part of it.\nSource",
+        f"<article>{first}<nav>{'<a href=/>Page</a><br>' * 3000}</nav>{second}</article>": expected,
+        f"{article}<div class='comments'><article class='comment'><p>Nice</p></article></div>": expected,
+        f"<button>Menu{article}": expected,
+    }
+    assert {page[:99]: main_text.main_text(page) for page in pages} == {page[:99]: text for page, text in pages.items()}
+
+
+def test_the_scan_finds_the_best_of_all_regions():
+    rng = random.Random(8)
+    for _ in range(300):
+        scores = [rng.randrange(-5, 6) for _ in range(rng.randrange(12))]
+        start, end = main_text.best_region(scores)
+        assert sum(scores[start:end]) == max([0, *(sum(scores[a:b]) for a in range(len(scores)) for b in range(a, len(scores) + 1))])
+
+
 def test_url_rules_and_terms(spark):
     cases = {
-        "https://a.example.org/es/1": "block", "https://EXAMPLE.org/en/12": "allow", "http://casino.example.org/x": "allow",
+        "https://a.example.org/es/1": "block", "https://EXAMPLE.org/en/12": "block", "http://casino.example.org/x": "allow",
         "http://free-bets.example.com/en/1": "block", "http://therfree.example.com/bets": "allow", "http://x.com/de/a": "block",
         "http://casino.com/fr/a": "allow", "http://casino.net?x=/fr/": "block", "no scheme casino": "block", "": "allow", None: "allow",
-        "http://notexample.org": "allow", "http://mycom/de/": "allow"}
+        "http://notexample.org": "allow", "http://mycom/de/": "allow",
+        "http://farm.example.net/free-range/": "allow", "http://a.net/phishing-awareness": "allow", "http://a.net/adult-education": "allow",
+        "http://a.net/sex-dating": "block"}
     rows = spark.createDataFrame([(i, url) for i, url in enumerate(cases)], "page_id long, url string")
     got = url_filter.judge_urls(rows).orderBy("page_id").collect()
     assert [r.verdict for r in got] == list(cases.values())
