@@ -8,8 +8,8 @@ its 1-based data line within the file, which is the input order that
 
 Files of one folder may order their columns differently. A first line that
 lacks a column is an error, and so is a line with the wrong number of fields:
-a damaged file should be fixed and landed again, not ingested in part. Lines
-of nothing but white space are skipped.
+a damaged file should be fixed and landed again, not ingested in part. Empty
+lines and lines of blanks are skipped, but a line of empty fields is a row.
 
 Line numbers are computed without shuffling the rows: each scan split
 (``_metadata.file_block_start``) is numbered by a running id, the per-split
@@ -40,7 +40,7 @@ def read_title_files(spark: SparkSession, paths: str | list[str],
                      columns: list[str] = TITLE_FILE_COLUMNS,
                      null_token: str = NULL_TOKEN) -> DataFrame:
     """Rows of the files: the named columns as strings, ``src_file`` and ``line_no``."""
-    lines = spark.read.option("lineSep", "\n").text(paths).where(F.col("value").rlike(r"[^\x00-\x20]")).select(
+    lines = spark.read.option("lineSep", "\n").text(paths).where(F.col("value").rlike(r"[^\x00-\x20]|\t")).select(
         "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("src_file"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"))
     splits = scan_splits(lines, columns)
