@@ -6,7 +6,7 @@ import os
 import pytest
 
 from helpers import duck, rows_of
-from marquee.plans import catalogue, enrichment, listings, ratings
+from marquee.plans import catalogue, enrichment, lifecycle, listings, ratings
 
 CASES = [
     (catalogue.flag_filter, catalogue.FLAG_FILTER_SQL),
@@ -42,6 +42,7 @@ CASES = [
     (enrichment.settled_keys, enrichment.SETTLED_KEYS_SQL),
     (enrichment.type_filter, enrichment.TYPE_FILTER_SQL),
     (enrichment.rating_variants, enrichment.RATING_VARIANTS_SQL),
+    (lifecycle.title_lifecycle, lifecycle.TITLE_LIFECYCLE_SQL),
     (ratings.rating_changes, ratings.RATING_CHANGES_SQL),
     (enrichment.daily_request_usage, enrichment.DAILY_REQUEST_USAGE_SQL),
     (enrichment.credential_redaction, enrichment.CREDENTIAL_REDACTION_SQL),
