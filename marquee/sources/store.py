@@ -19,10 +19,35 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def create_table(spark: SparkSession, name: str, df: DataFrame, location: str) -> None:
-    """Write ``df`` to ``location`` and register it as table ``name``."""
-    df.write.mode("errorifexists").parquet(location)
-    spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{location}'")
+def create_table(spark: SparkSession, name: str, df: DataFrame, location: str, key: str | None = None, buckets: int = 256) -> None:
+    """Write ``df`` to ``location`` and register it as table ``name``.
+
+    With ``key`` the rows are stored in ``buckets`` by hash of that column and
+    stay so through appends and replacements, so that joins on it need not
+    shuffle the table; see :func:`like_buckets`.
+    """
+    if key:
+        _write_buckets(df, name, location, key, buckets)
+    else:
+        df.write.mode("errorifexists").parquet(location)
+        spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{location}'")
+
+
+def _write_buckets(df: DataFrame, name: str, location: str, key: str, buckets: int) -> None:
+    df.repartition(buckets, key).write.format("parquet").mode("errorifexists").bucketBy(buckets, key).sortBy(key).option(
+        "path", location).saveAsTable(name)
+
+
+def bucketing(spark: SparkSession, table: str) -> tuple[str, int] | None:
+    """The column and number of buckets that a table is stored by, or None."""
+    facts = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()}
+    return (facts["Bucket Columns"].strip("[]`"), int(facts["Num Buckets"])) if "Num Buckets" in facts else None
+
+
+def like_buckets(rows: DataFrame, table: str, key: str) -> DataFrame:
+    """``rows`` dealt like the buckets of ``table``, if it is stored by ``key``, to be joined with it where it lies."""
+    stored_by = bucketing(rows.sparkSession, table)
+    return rows.repartition(stored_by[1], key) if stored_by and stored_by[0] == key else rows
 
 
 def _bind_by_name(df: DataFrame, target: DataFrame, strict: bool) -> DataFrame:
@@ -116,8 +141,15 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, root: str) ->
     folders are left in place for readers that still hold them.
     """
     location = f"{root.rstrip('/')}/{table.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(location)
-    if spark.catalog.tableExists(table):
+    exists = spark.catalog.tableExists(table)
+    stored_by = bucketing(spark, table) if exists else None
+    if stored_by:  # only a table can be written in buckets: a passing one, whose files stay when its name is dropped
+        passing = f"{table}_{uuid.uuid4().hex[:12]}"
+        _write_buckets(df, passing, location, *stored_by)
+        spark.sql(f"DROP TABLE {_quote(passing)}")
+    else:
+        df.write.mode("errorifexists").parquet(location)
+    if exists:
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {_quote(table)}")
     else:

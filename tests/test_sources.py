@@ -136,3 +136,33 @@ def test_replace_creates_a_missing_table(spark, tmp_dir):
     name = f"t_{uuid.uuid4().hex[:8]}"
     store.replace_table(spark, spark.range(2), name, tmp_dir)
     assert sorted(r.id for r in spark.table(name).collect()) == [0, 1]
+
+
+def test_a_bucketed_table_is_joined_where_it_lies(spark, tmp_dir):
+    """Also after an append and a replacement."""
+    from marquee.operators.sets import new_rows_anti_join
+    stored = spark.range(1000).selectExpr("concat('tt', id) AS title_id", "'t' AS title")
+    name = f"b_{uuid.uuid4().hex[:8]}"
+    store.create_table(spark, name, stored, f"{tmp_dir}/{name}", key="title_id", buckets=4)
+    landed = spark.range(900, 1100).selectExpr("concat('tt', id) AS title_id")
+
+    def new_keys():
+        joined = new_rows_anti_join(store.like_buckets(landed, name, "title_id"), spark.table(name), "title_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        scan = plan[:plan.index("Bucketed: true")].splitlines()
+        side = next(i for i in reversed(range(len(scan))) if "+- " in scan[i] and "Sort" in scan[i])
+        assert not any("Exchange" in line for line in scan[side:])
+        return joined.count()
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert new_keys() == 100
+        store.append_if_nonempty(spark, landed.withColumn("title", F.lit("new")).where("title_id >= 'tt1000'"), name)
+        appended = spark.table(name).count()
+        assert new_keys() == 1100 - spark.table(name).select("title_id").distinct().count()
+        store.replace_table(spark, spark.table(name), name, tmp_dir)
+        assert spark.table(name).count() == appended and store.bucketing(spark, name) == ("title_id", 4)
+        assert new_keys() == 1100 - spark.table(name).select("title_id").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
