@@ -211,7 +211,8 @@ def learn_languages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Netwo
     labelled = docs.where(~held_out()).where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("_rows"))
     turn = (F.xxhash64("doc_id", "text") / F.lit(2.0 ** 64) + 0.5) * F.col("_rows")
-    chosen = (labelled.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang")
+    # Later places are never chosen: without them no task sends the driver a sample of its own.
+    chosen = (labelled.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang").where(turn <= documents)
               .select("doc_id", "lang", turn.alias("turn"),
                       F.substring("text", (place + 1).cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text"))
               .orderBy("turn", "doc_id", "lang", "text").limit(documents).collect())
