@@ -409,14 +409,17 @@ def title_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per validated title key, how many raw rows, distinct titles, regions and languages it has.
 
     Keys with few alternate titles or many conflicting ones stand out; all
-    raw rows count, original or not. Distinct counts aggregate map-side.
+    raw rows count, original or not. Rows that repeat are first reduced to one
+    each, since counting three columns' distinct values triples what goes in.
     """
     akas = _akas(spark, tables_dir).withColumn("title_id", validated_key("titleId")).where(
         F.col("title_id").isNotNull())
-    return akas.groupBy("title_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("title").alias("n_titles"),
+    distinct = akas.groupBy("title_id", "title", "region", "language").agg(
+        F.count(F.lit(1)).alias("n"), F.bool_or(is_original("isOriginalTitle")).alias("original"))
+    return distinct.groupBy("title_id").agg(
+        F.sum("n").alias("n_rows"), F.count_distinct("title").alias("n_titles"),
         F.count_distinct("region").alias("n_regions"), F.count_distinct("language").alias("n_languages"),
-        F.bool_or(is_original("isOriginalTitle")).alias("has_original"))
+        F.bool_or("original").alias("has_original"))
 
 
 TITLE_COVERAGE_SQL = r"""
