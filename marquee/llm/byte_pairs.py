@@ -14,7 +14,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,9 @@ WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # ``regex`` and the tokenizers library know different versions of Unicode. They agree on all characters but these.
 UNSURE = regex.compile(r"[^\0-\u0557\u0900-\u0c5b\u0d00-\u208e\u20a0-\ua7cd\uac00-\ud7a3\uff00-\uffef]")
 CACHED_WORDS = 200_000
+SHORT_WORD = 64  # bytes
 NEVER = np.iinfo(np.int64).max
+NO_MERGE = (NEVER, -1)
 
 
 def byte_characters() -> dict[str, int]:
@@ -74,20 +76,22 @@ class BytePairs:
         self.pair_keys = np.append(keys[self.pair_tokens], NEVER)
         self.pair_ranks = np.append(self.made[self.pair_tokens], NEVER)
 
-        self.reach: dict[bytes, int] = {}  # the longest token that starts with two given bytes
+        self.reach: dict[bytes, int] = {}  # the longest token that starts with four given bytes
         for text in self.ids:
-            self.reach[text[:2]] = max(self.reach.get(text[:2], 1), len(text))
+            if len(text) > 3:
+                self.reach[text[:4]] = max(self.reach.get(text[:4], 4), len(text))
+        self.single = [self.ids[bytes([byte])] for byte in range(256)]
         self.cache: dict[str, tuple[int, ...]] = {}
 
     def longest_tokens(self, word: bytes) -> list[int]:
         """The longest known token at each place, from left to right."""
-        tokens, at = [], 0
-        while at < len(word):
-            end = at + self.reach.get(word[at:at + 2], 1)
-            while (token := self.ids.get(word[at:end])) is None:
+        tokens, at, size, ids, reach = [], 0, len(word), self.ids, self.reach
+        while at < size:
+            end = min(at + reach.get(word[at:at + 4], 3), size)
+            while (token := ids.get(word[at:end])) is None:
                 end -= 1
             tokens.append(token)
-            at += len(self.texts[token])
+            at = end
         return tokens
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -117,6 +121,8 @@ class BytePairs:
 
     def merged(self, word: bytes) -> list[int]:
         """The tokens of a word by merging its bytes, lowest rank first and from left to right."""
+        if len(word) <= SHORT_WORD:
+            return self.merged_short(word)
         parts = [self.ids[word[i:i + 1]] for i in range(len(word))]
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         waiting: list[tuple[int, int, int, int]] = []
@@ -139,6 +145,21 @@ class BytePairs:
             offer(i)
         return [part for part in parts if part >= 0]
 
+    def merged_short(self, word: bytes) -> list[int]:
+        """As ``merged``; looks through all pairs for each merge, which is faster for a few bytes."""
+        parts = [self.single[byte] for byte in word]
+        merges = self.merges
+        found = [merges.get(pair, NO_MERGE) for pair in pairwise(parts)]
+        while found and (best := min(found)) is not NO_MERGE:
+            i = found.index(best)
+            parts[i:i + 2] = [best[1]]
+            del found[i]
+            if i:
+                found[i - 1] = merges.get((parts[i - 1], best[1]), NO_MERGE)
+            if i < len(found):
+                found[i] = merges.get((best[1], parts[i + 1]), NO_MERGE)
+        return parts
+
     def learn(self, words: Iterable[str]) -> None:
         """Put the tokens of new words into the cache."""
         words = list(words)
