@@ -10,7 +10,7 @@ import brute
 from helpers import norm, rows_of
 from marquee.functions.records import DETAIL_COLUMNS
 from marquee.operators import records as RO
-from marquee.plans import enrichment
+from marquee.plans import enrichment, ratings
 from marquee.sources.tables import read_table
 
 
@@ -182,9 +182,11 @@ def test_rating_changes_compare_answers_within_and_across_days(spark, tmp_path):
     stored = spark.createDataFrame(rows, "request_id long, title_id string, at string, status_code int, body string").selectExpr(
         "request_id", "title_id", "'' AS request_url", "to_timestamp(at) AS requested_at", "status_code", "body",
         "CAST(NULL AS string) AS error")
-    stored.write.parquet(str(tmp_path / "api_responses.parquet"))
-    changes = enrichment.rating_changes(spark, str(tmp_path)).selectExpr(
-        "title_id", "date_format(previous_at, 'd H')", "date_format(requested_at, 'd H')", "previous_rating", "imdb_rating")
+    # Answers of both tables form one sequence.
+    stored.where("request_id % 2 = 1").write.parquet(str(tmp_path / "api_responses.parquet"))
+    stored.where("request_id % 2 = 0").write.parquet(str(tmp_path / "refresh_responses.parquet"))
+    changes = ratings.rating_changes(spark, str(tmp_path)).selectExpr(
+        "title_id", "answer_no", "date_format(previous_at, 'd H')", "date_format(changed_at, 'd H')", "old_rating", "new_rating")
     assert sorted(map(tuple, changes.collect())) == [
-        ("tt0000001", "1 9", "1 12", "7.0", "7.1"), ("tt0000001", "2 8", "5 8", "7.1", "7.2"),
-        ("tt0000001", "5 8", "5 8", "7.2", "7.3")]
+        ("tt0000001", 3, "1 9", "1 12", "7.0", "7.1"), ("tt0000001", 5, "2 8", "5 8", "7.1", "7.2"),
+        ("tt0000001", 6, "5 8", "5 8", "7.2", "7.3")]
