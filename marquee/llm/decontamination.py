@@ -5,7 +5,8 @@ shares at least ``m - q + 1 - k * q`` of its q-grams with the place where it
 occurs, all near one diagonal. One vectorised pass marks the positions of a text
 whose q-gram any item has; only stretches with enough marks are looked at again,
 their q-grams are counted in overlapping diagonal bands, and bands that reach the
-bound are verified by alignment within the band.
+bound are verified by alignment within the band, thousands side by side: items
+often share an instruction, and a text that quotes it is near all of them.
 
 Items too short to allow edits are looked up as a whole: their text has to occur
 unchanged, from one word boundary to another.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +35,9 @@ PIECE = 128
 LEAST_BYTES = 32
 LEAST_WORDS = 3
 BLOCK_BYTES = 16 << 20
+SHARED_BYTES = 8
+ALIGNED = 4096
+COUNTED = 1 << 21
 _TABLE_BITS = 22
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -140,17 +145,42 @@ def build_index(ids: list, texts: list[str]) -> Index:
     return Index(ids, pieces, table, values, np.append(first, len(every)), owner[order], at[order], brief, *_by_length(brief))
 
 
-def fewest_edits(piece: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """The fewest edits that turn the piece into some part of the text, and where that part ends."""
-    steps = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for i, byte in enumerate(piece, 1):
-        best = row + 1
-        best[1:] = np.minimum(best[1:], row[:-1] + (text != byte))
-        best[0] = i
-        row = np.minimum.accumulate(best - steps) + steps
-    end = int(row.argmin())
-    return int(row[end]), end
+def _padded(rows: list[bytes]) -> np.ndarray:
+    """Byte strings as columns as long as the longest, padded with zeros."""
+    width = max(map(len, rows))
+    return np.frombuffer(b"".join(row.ljust(width, b"\0") for row in rows), np.uint8).reshape(len(rows), width).T
+
+
+def fewest_edits(pairs: dict[int, tuple[bytes, bytes]], most: int) -> dict[int, tuple[int, int]]:
+    """For each piece and text, the fewest edits that turn the piece into some part of the text, and where that part ends.
+
+    Pairs that need more than ``most`` edits are given up on the way. All others are aligned side by side, one byte of the pieces at a time. Pairs with
+    the same text whose pieces begin alike share one column until the pieces differ.
+    """
+    texts = {text: column for column, text in enumerate(dict.fromkeys(text for _, text in pairs.values()))}
+    columns, letters = {n: texts[text] for n, (_, text) in pairs.items()}, _padded(list(texts))
+    sizes = np.array([len(text) for text in texts])
+    steps = np.arange(len(letters) + 1, dtype=np.int16)[:, None]
+    row = np.zeros((len(steps), len(texts)), np.int16)
+    for start in range(0, max(len(piece) for piece, _ in pairs.values()), SHARED_BYTES):
+        parts: dict[tuple[int, bytes], int] = {}
+        hopeful = (row.min(axis=0) <= most).tolist()
+        columns = {n: parts.setdefault((column, pairs[n][0][start:start + SHARED_BYTES]), len(parts))
+                   for n, column in columns.items() if hopeful[column]}
+        if not columns:
+            return {}
+        before, lengths = [column for column, _ in parts], np.array([len(part) for _, part in parts])
+        row, letters, sizes = row[:, before], letters[:, before], sizes[before]
+        for i, byte in enumerate(_padded([part for _, part in parts])):
+            best = row + np.int16(1)
+            np.minimum(best[1:], row[:-1] + (letters != byte), out=best[1:])
+            best[0] = start + i + 1
+            best = np.minimum.accumulate(best - steps, axis=0) + steps
+            row = best if lengths.min() > i else np.where(lengths > i, best, row)
+    row = np.where(steps <= sizes, row, np.iinfo(np.int16).max)
+    ends = row.argmin(axis=0)
+    found = {n: (int(row[ends[column], column]), int(ends[column])) for n, column in columns.items()}
+    return {n: (edits, end) for n, (edits, end) in found.items() if edits <= most}
 
 
 def _crowded(marks: np.ndarray, width: int, least: int) -> np.ndarray:
@@ -196,6 +226,37 @@ def _short_leaks(index: Index, data: np.ndarray, bounds: np.ndarray, values: np.
                     yield text, index.short[number], start
 
 
+def _likely_places(index: Index, values: np.ndarray, inner: np.ndarray, g: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """``text, piece, start, end`` of each diagonal band with as many q-grams of a piece as it must share."""
+    width = max(len(piece.text) + piece.edits for piece in index.pieces)
+    band = max(piece.edits for piece in index.pieces) + 1
+    bands = len(values) // band + 2 * PIECE
+    least = np.array([piece.shared for piece in index.pieces])
+    at = _crowded(index.table[_slots(g)], width, least.min())
+    where = np.minimum(np.searchsorted(index.grams, g[at]), len(index.grams) - 1)
+    at, where = at[index.grams[where] == g[at]], where[index.grams[where] == g[at]]
+    if not len(at):
+        return
+    # Many items can share a q-gram. Places too far apart for one band are counted one after the other.
+    times, text = index.first[where + 1] - index.first[where], np.searchsorted(inner, at, side="right") - 1
+    stretch = np.cumsum(np.diff(at, prepend=at[0]) > width + 2 * band)
+    stretch += text
+    load = np.cumsum(np.bincount(stretch, times)) // COUNTED
+    for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(load[stretch])) + 1):
+        first, n = index.first[where[some]], times[some]
+        posting = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        piece = index.piece[posting]
+        keys = ((np.repeat(text[some], n) * len(least) + piece) * bands
+                + (np.repeat(at[some], n) - index.at[posting]) // band + PIECE)
+        keys, counts = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
+        owners, lows = np.divmod(keys, bands)
+        enough = counts >= least[owners % len(least)]
+        for owner, low in zip(owners[enough].tolist(), (lows[enough] - PIECE).tolist(), strict=True):
+            one = index.pieces[owner % len(least)]
+            yield (owner // len(least), owner % len(least), max(low * band - one.edits, int(inner[owner // len(least)])),
+                   min((low + 2) * band + len(one.text) + one.edits, int(inner[owner // len(least) + 1])))
+
+
 def leaks(index: Index, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
     """``text, item, start, end, edits`` for each piece found in each text, in characters of the text."""
     data, bounds = text_bytes(column)
@@ -214,41 +275,23 @@ def leaks(index: Index, column: pa.Array) -> Iterator[tuple[int, int, int, int,
             yield text, piece.item, *characters(text, start, start + len(piece.text)), 0
     if not index.pieces:
         return
-    width = max(len(piece.text) + piece.edits for piece in index.pieces)
-    at = _crowded(index.table[_slots(g)], width, min(piece.shared for piece in index.pieces))
-    where = np.minimum(np.searchsorted(index.grams, g[at]), len(index.grams) - 1)
-    at, where = at[index.grams[where] == g[at]], where[index.grams[where] == g[at]]
-    times = index.first[where + 1] - index.first[where]
-    posting = np.repeat(index.first[where] - np.cumsum(times) + times, times) + np.arange(times.sum())
-    place, piece = np.repeat(at, times), index.piece[posting]
-    diagonal = place - index.at[posting]
-    text = np.searchsorted(inner, place, side="right") - 1
-    band = max(piece.edits for piece in index.pieces) + 1
-    bands = len(values) // band + 2 * PIECE
-    keys = (text * len(index.pieces) + piece) * bands + diagonal // band + PIECE
-    keys, counts = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
-    owners, lows = np.divmod(keys, bands)
-    enough = counts >= np.array([p.shared for p in index.pieces])[owners % len(index.pieces)]
-    done = set()
-    for owner, low in zip(owners[enough].tolist(), (lows[enough] - PIECE).tolist(), strict=True):
-        text, number = divmod(owner, len(index.pieces))
-        one = index.pieces[number]
-        start = max(low * band - one.edits, inner[text])
-        if (text, number) in done:
-            continue
-        part = values[start:min((low + 2) * band + len(one.text) + one.edits, inner[text + 1])]
-        exact = part.tobytes().find(one.text.tobytes())
-        if exact >= 0:
-            edits, first, end = 0, exact, exact + len(one.text)
-        else:
-            if np.isin(grams(one.text), grams(part)).sum() < one.shared:  # repetitive text counts a q-gram more than once
-                continue
-            edits, end = fewest_edits(one.text, part)
-            if edits > one.edits:
-                continue
-            first = end - fewest_edits(one.text[::-1], part[:end][::-1])[1]
-        done.add((text, number))
-        yield text, one.item, *characters(text, start + first, start + end), edits
+    done, most = set(), max(piece.edits for piece in index.pieces)
+    places = _likely_places(index, values, inner, g)
+    while some := list(islice(places, ALIGNED)):
+        parts = [values[start:end].tobytes() for _, _, start, end in some]
+        pieces = [index.pieces[number].text.tobytes() for _, number, _, _ in some]
+        exact = [part.find(piece) for part, piece in zip(parts, pieces, strict=True)]
+        found = {n: (0, at, at + len(pieces[n])) for n, at in enumerate(exact) if at >= 0}
+        edited = {n: (pieces[n], parts[n]) for n, at in enumerate(exact) if at < 0}
+        near = {n: end for n, end in fewest_edits(edited, most).items() if end[0] <= index.pieces[some[n][1]].edits} if edited else {}
+        if near:
+            back = fewest_edits({n: (pieces[n][::-1], parts[n][:end][::-1]) for n, (_, end) in near.items()}, most)
+            found |= {n: (edits, end - back[n][1], end) for n, (edits, end) in near.items()}
+        for n, (edits, first, end) in sorted(found.items()):
+            text, number, start, _ = some[n]
+            if (text, number) not in done:
+                done.add((text, number))
+                yield text, index.pieces[number].item, *characters(text, start + first, start + end), edits
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[Index]:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm import (decontamination, language, licenses, line_frequency, main_text, mixing, near_duplicates,
@@ -263,6 +264,39 @@ def test_leaks_survive_edits(spark, odd_docs):
     assert decontamination.without_leaks(odd_docs, benchmark.limit(0)).columns == odd_docs.columns
 
 
+def plain_edits(piece: bytes, text: bytes) -> int:
+    """The fewest edits between the piece and any part of the text, one cell of the table at a time."""
+    row = [0] * (len(text) + 1)
+    for i, wanted in enumerate(piece, 1):
+        above, row = row, [i]
+        for j, byte in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (byte != wanted)))
+    return min(row)
+
+
+def test_alignments_side_by_side():
+    rng = random.Random(3)
+    texts = [bytes(rng.choices(b"abc ", k=rng.randrange(1, 90))) for _ in range(9)]
+    begun = bytes(rng.choices(b"abc ", k=20))
+    pairs = {n: ((begun if n % 2 else b"") + bytes(rng.choices(b"abc ", k=rng.randrange(1, 30))), rng.choice(texts)) for n in range(400)}
+    wanted = {n: plain_edits(*pair) for n, pair in pairs.items()}
+    assert {n: edits for n, (edits, _) in decontamination.fewest_edits(pairs, 9).items()} == {n: e for n, e in wanted.items() if e <= 9}
+    assert all(plain_edits(pairs[n][0], pairs[n][1][:end]) == edits for n, (edits, end) in decontamination.fewest_edits(pairs, 9).items())
+
+
+def test_items_that_share_an_instruction():
+    """A text that quotes only the instruction is near every item, and holds those alone that it quotes whole."""
+    rng = random.Random(4)
+    shared = "Read the question with care and choose the one answer that fits best among the options given to you below: "
+    items = [shared + " ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(12)) for _ in range(2000)]
+    index = decontamination.build_index(list(range(len(items))), items)
+    edited = items[9].replace("question", "kwestion")
+    found = list(decontamination.leaks(index, pa.array([f"First. {items[5]} Last.", edited, "Nothing."])))
+    whole = {(text, item) for text, item, *_ in found
+             if sum(f[:2] == (text, item) for f in found) == sum(piece.item == item for piece in index.pieces)}
+    assert whole == {(0, 5), (1, 9)}
+
+
 def test_leaks_of_short_items(spark):
     items = [(1, "What is the capital of France?"), (2, "法国的首都是哪里？"), (3, "Yes, indeed"), (4, "Who wrote Hamlet?"), (5, " ".join(["long"] * 20))]
     texts = {"She asked: “what is the capital of FRANCE?” Nobody knew.": [(1, "what is the capital of FRANCE")],
