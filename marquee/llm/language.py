@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.storage import stored
 from marquee.llm.words import chunks, text_bytes, word_bounds, word_hashes
 
 SAMPLE_DOCUMENTS = 2_000
-SAMPLE_CHARACTERS = 1_500
+SAMPLE_SPANS = 200_000
+WORD_WEIGHT = 1_000_000_000
 SPAN = 16
 HIDDEN = 8
 STEPS = 400
@@ -128,27 +130,27 @@ def cut(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return first, np.minimum(first + SPAN, ends[word]), word
 
 
-def train(texts: list[str], labels: list[str], seed: int = 7) -> Network:
-    """Fit the network on texts and their languages; every language weighs the same."""
+def train(spans: list[bytes], labels: list[str], weights: list[int], seed: int = 7) -> Network:
+    """Fit the network on spans with their languages, drawn by weight; every language weighs the same."""
     languages, draw = sorted(set(labels)), np.random.default_rng(seed)
-    data, bounds = text_bytes(pa.array(texts, pa.string()))
-    starts, ends, ranges = word_bounds(data, bounds)
-    label = np.repeat([languages.index(x) for x in labels], np.diff(ranges))
-    first, last, word = cut(starts, ends)
-    of = [np.flatnonzero(label[word] == k) for k in range(len(languages))]
+    data, bounds = np.frombuffer(b"".join(spans), np.uint8), np.cumsum([0, *map(len, spans)])
+    first, last = bounds[:-1], bounds[1:]
+    label = np.array([languages.index(x) for x in labels], np.int64)
+    of = [np.flatnonzero(label == k) for k in range(len(languages))]
+    chances = [np.array(weights, float)[rows] / np.array(weights, float)[rows].sum() for rows in of]
     present = [k for k, rows in enumerate(of) if len(rows)]
     shape = (2, 257, 3 * HIDDEN), (2, HIDDEN, 3 * HIDDEN), (2 * HIDDEN, len(languages)), (len(languages),)
-    weights = [draw.normal(0, scale, s).astype(np.float32) for scale, s in zip((0.3, 0.25, 0.2, 0.0), shape, strict=True)]
-    mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+    parameters = [draw.normal(0, scale, s).astype(np.float32) for scale, s in zip((0.3, 0.25, 0.2, 0.0), shape, strict=True)]
+    mean, square = [np.zeros_like(w) for w in parameters], [np.zeros_like(w) for w in parameters]
     for step in range(1, STEPS + 1 if len(present) > 1 else 1):
-        rows = np.concatenate([draw.choice(of[k], BATCH // len(present) + 1) for k in present])
-        slopes = gradients(Network(languages, *weights), spans_of(data, first[rows], last[rows]), label[word[rows]])
+        rows = np.concatenate([draw.choice(of[k], BATCH // len(present) + 1, p=chances[k]) for k in present])
+        slopes = gradients(Network(languages, *parameters), spans_of(data, first[rows], last[rows]), label[rows])
         rate = 0.02 * (1 - 0.9 * step / STEPS)
-        for w, m, s, g in zip(weights, mean, square, slopes, strict=True):
+        for w, m, s, g in zip(parameters, mean, square, slopes, strict=True):
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
             w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
-    return Network(languages, *weights)
+    return Network(languages, *parameters)
 
 
 class Seen:
@@ -200,23 +202,35 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 1, F.lit(False))
 
 
-def learn_languages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Network:
-    """Train on at most ``documents`` labelled rows, about equally many of each language.
+def _turn(rows: str, *parts: str) -> Column:
+    """A row's hashed place among the ``rows`` of its language."""
+    return (F.xxhash64(*parts) / F.lit(2.0 ** 64) + 0.5) * F.col(rows)
+
+
+def learn_languages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, spans: int = SAMPLE_SPANS) -> Network:
+    """Train on the whole texts of about ``documents`` labelled rows, equally many of each language.
 
     Rows are taken by their hashed place among those of their language, so a
     language with few rows is there with all of them, however many others have.
-    Of each, a window of ``SAMPLE_CHARACTERS`` characters at a hashed place is used.
+    The executors cut their words into spans and count these; a document's words
+    weigh as much as another's, however long it is. Only distinct spans, at most
+    ``spans`` of them, reach the driver.
     """
-    place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(1)))
-    labelled = docs.where(~held_out()).where("lang is not null and text is not null")
+    labelled = docs.where(~held_out()).where("lang is not null and text is not null").select("doc_id", "lang", "text")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("_rows"))
-    turn = (F.xxhash64("doc_id", "text") / F.lit(2.0 ** 64) + 0.5) * F.col("_rows")
-    # Later places are never chosen: without them no task sends the driver a sample of its own.
-    chosen = (labelled.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang").where(turn <= documents)
-              .select("doc_id", "lang", turn.alias("turn"),
-                      F.substring("text", (place + 1).cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text"))
-              .orderBy("turn", "doc_id", "lang", "text").limit(documents).collect())
-    return train([row.text for row in chosen], [row.lang for row in chosen])
+    turns = labelled.join(F.broadcast(sizes), "lang").withColumn("turn", _turn("_rows", "doc_id", "text")).where(F.col("turn") <= documents)
+    last = turns.select("turn").orderBy("turn").limit(documents).agg(F.max("turn")).first()[0] or 0.0
+    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    parts = (turns.where(F.col("turn") <= last).select("lang", words.alias("words"))
+             .select("lang", F.explode("words").alias("word"), (F.lit(WORD_WEIGHT) / F.size("words")).cast("long").alias("weight"))
+             .select("lang", F.encode("word", "UTF-8").alias("word"), F.greatest("weight", F.lit(1)).alias("weight"))
+             .select("lang", "word", "weight", F.explode(F.sequence(F.lit(1), F.octet_length("word"), F.lit(SPAN))).alias("at")))
+    counted = stored(parts.select("lang", F.substring("word", F.col("at"), F.lit(SPAN)).alias("span"), "weight")
+                     .groupBy("lang", "span").agg(F.sum("weight").alias("weight")), "spans")
+    distinct = counted.groupBy("lang").agg(F.count("*").alias("_spans"))
+    chosen = (counted.join(F.broadcast(distinct), "lang").withColumn("turn", _turn("_spans", "span")).where(F.col("turn") <= spans)
+              .orderBy("turn", "lang", "span").limit(spans).collect())
+    return train([bytes(row.span) for row in chosen], [row.lang for row in chosen], [row.weight for row in chosen])
 
 
 def label_languages(docs: DataFrame, network: Network | None = None) -> DataFrame:
