@@ -16,6 +16,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SMALL_HOST_DOCUMENTS = 3
+SEVERAL_WORDS = r"[^\x20\x09-\x0D][\x20\x09-\x0D]+[^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]"
 
 
 def _without(text: Column | str, characters: str) -> Column:
@@ -61,11 +62,12 @@ def judge_lines(docs: DataFrame, host: str = "source", min_documents: int = 20,
                 max_removed: float = 0.7, many_documents: int = 1000) -> DataFrame:
     """Judge every row of ``docs(doc_id, text, <host>)`` by base rules and by its common lines.
 
-    A line (lower-cased, white space joined) is common if ``many_documents``
-    different texts of a host hold it, however large the host is, or more than
-    ``min_share`` of them and at least ``min_documents``. For a host with few
-    texts half of them are enough, but no fewer than three. Copies of one text count once, so copying a document does not
-    condemn it. A document is rejected if common lines hold more than
+    A line (lower-cased, white space joined) is common if more than ``min_share``
+    of a host's different texts hold it and at least ``min_documents``. For a host
+    with few texts half of them are enough, but no fewer than three. A line of more
+    than two words is also common if ``many_documents`` texts hold it, however large
+    the host is; headings such as "Introduction" reach any count in a host that
+    grows. Copies of one text count once, so copying a document does not condemn it. A document is rejected if common lines hold more than
     ``max_removed`` of its characters, if it has under 50 words, or if over half
     of its words lie in repeated three-word windows.
 
@@ -77,20 +79,21 @@ def judge_lines(docs: DataFrame, host: str = "source", min_documents: int = 20,
     """
     counted = text_statistics(docs.select("doc_id", F.col(host).alias("host"), "text"))
     plain = F.transform("lines", lambda line: F.struct(
-        _line_hash(line).alias("line"), F.length(_without(line, WHITE)).alias("chars")))
+        _line_hash(line).alias("line"), F.length(_without(line, WHITE)).alias("chars"), line.rlike(SEVERAL_WORDS).alias("several")))
     rows = stored(counted.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "host", F.xxhash64("text").alias("text_hash"), "n_words",
         "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", plain.alias("lines")), "lines")
 
-    texts = rows.groupBy("host", "text_hash").agg(F.first(F.array_distinct("lines.line")).alias("lines"))
+    texts = rows.groupBy("host", "text_hash").agg(F.first(F.array_distinct(F.transform(
+        "lines", lambda line: F.struct(line["line"], line["several"])))).alias("lines"))
     hosts = texts.groupBy("host").agg(F.count("*").alias("texts"))
     enough = F.least(F.lit(min_documents), F.greatest(F.lit(SMALL_HOST_DOCUMENTS), F.ceil(F.col("texts") / 2)))
-    frequent = (F.col("n") >= many_documents) | ((F.col("n") >= enough) & (F.col("n") > min_share * F.col("texts")))
-    common = (texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    frequent = (F.col("several") & (F.col("n") >= many_documents)) | ((F.col("n") >= enough) & (F.col("n") > min_share * F.col("texts")))
+    common = (texts.select("host", F.inline("lines")).groupBy("host", "line", "several").agg(F.count("*").alias("n"))
               .where(F.col("n") >= min(min_documents, many_documents, SMALL_HOST_DOCUMENTS)).withColumnRenamed("host", "of")
               .join(hosts, F.col("of").eqNullSafe(F.col("host"))).where(frequent)
               .select("of", F.col("line").alias("common")))
-    removed = (rows.select("row", "host", F.inline("lines"))
+    removed = (rows.select("row", "host", F.inline("lines")).drop("several")
                .join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))
                .groupBy("row").agg(F.sum("chars").alias("common_chars"), F.collect_set("line").alias("common_lines")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
