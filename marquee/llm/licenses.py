@@ -1,7 +1,7 @@
 """Find known licences by the digest of their canonical text.
 
-A text is made canonical by dropping copyright lines, case and punctuation and by
-settling equivalent spellings. Its digest is then looked up with a hash join. Whole
+A text is made canonical by dropping its title, copyright lines, list markers, case and
+punctuation and by settling equivalent spellings. Its digest is then looked up with a hash join. Whole
 documents and single lines are both looked up, so a licence file and a one-line
 notice inside an article are found alike.
 """
@@ -21,9 +21,17 @@ COPYRIGHT_LINES = (
     r"|permission|statement|doctrine|you must|(?-i:and|or|the|on|are|if|resulting|including)\b)).*$")
 
 
+#: A title above the terms, such as "BSD 3-Clause License", "The MIT License (MIT)" or "ISC License:".
+TITLE = (r"(?i)\A[\s#*/;=-]*(?:the )?(?:\(?(?:new|modified|revised|simplified|free|zero-clause|0bsd|bsd|mit|isc|expat|x11|[0-4][- ]clause)\)?"
+         r"[ \t\"-]+)+licen[cs]e[ \t]*(?:\([^()\n]{1,40}\))?[ \t:=*-]*(?:\r?\n|\r)")
+#: Numbers, letters and bullets at the start of a list's items.
+LIST_MARKERS = r"(?m)^([ \t#*/;>]*)(?:\(?(?:[0-9]{1,2}|[a-z])[.)]|[-*+•·o])(?=[ \t])"
+
+
 def canonical(text: Column) -> Column:
-    """Lower-case words with single spaces between them, without copyright lines."""
-    words = F.regexp_replace(text, COPYRIGHT_LINES, " ")
+    """Lower-case words with single spaces between them, without copyright lines, title and list markers."""
+    words = F.regexp_replace(F.regexp_replace(text, TITLE, ""), COPYRIGHT_LINES, " ")
+    words = F.regexp_replace(words, LIST_MARKERS, "$1 ")
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(words), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, settled in EQUIVALENTS:
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {settled} "))

@@ -240,10 +240,18 @@ def test_line_frequency_counts_and_verdicts(spark, stored_docs, odd_docs):
 
 
 def test_common_lines_of_large_and_small_hosts(spark):
-    large = spark.range(60_000).selectExpr("id as doc_id", "concat(if(id % 60 = 0, 'A footer\\n', ''), 'text ', id) as text", "'large' as source")
+    large = spark.range(60_000).selectExpr("id as doc_id", "concat(if(id % 60 = 0, 'A long footer\\n', ''), 'text ', id) as text", "'large' as source")
     small = spark.range(100_000, 100_005).selectExpr("id", "concat('A footer\\n', if(id < 100002, 'A pair\\n', ''), 'text ', id)", "'small'")
     got = line_frequency.judge_lines(large.union(small)).where("common_chars > 0").select("doc_id", "common_chars").collect()
-    assert {tuple(r) for r in got} == {(i, 7) for i in (*range(0, 60_000, 60), *range(100_000, 100_005))}
+    assert {tuple(r) for r in got} == {*((i, 11) for i in range(0, 60_000, 60)), *((i, 7) for i in range(100_000, 100_005))}
+
+
+def test_headings_of_a_growing_host(spark):
+    """A heading that 1.5 % of a large host's texts share is no boilerplate; a sentence is."""
+    docs = spark.range(80_000).selectExpr(
+        "id as doc_id", "concat(if(id % 70 = 0, 'Introduction\nAll rights are reserved\n', ''), 'text ', id) as text", "'a' as source")
+    got = line_frequency.judge_lines(docs).where("common_chars > 0").select("doc_id", "common_chars").collect()
+    assert {tuple(r) for r in got} == {(i, 20) for i in range(0, 80_000, 70)}
 
 
 def test_leaks_survive_edits(spark, odd_docs):
@@ -317,6 +325,17 @@ def test_licenses_in_other_spellings(spark, odd_docs):
     assert licenses.scan_licenses(odd_docs).count() == 0
 
 
+def test_license_titles_and_list_markers(spark):
+    texts = {name: text for name, _, text in reversed(KNOWN_TEXTS) if name in ("BSD-2-Clause", "BSD-3-Clause", "0BSD", "ISC", "MIT") and len(text) > 300}
+    titles = {"BSD-3-Clause": "BSD 3-Clause License", "BSD-2-Clause": 'BSD 2-Clause "Simplified" License', "0BSD": "Zero-Clause BSD License",
+              "MIT": "The MIT License (MIT)", "ISC": "# ISC License:"}
+    rows = [(name + way, text) for name, terms in texts.items() for way, text in {
+        "": terms, " titled": f"{titles[name]}\n\nCopyright (c) 2020, A. Body\n\n{terms}",
+        " bulleted": re.sub(r"(?m)^[1-3]\.", "  *", terms), " lettered": re.sub(r"(?m)^([1-3])\.", r"(\1)", terms)}.items()]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).where("whole").collect()
+    assert {r.doc_id: r.license for r in got} == {name: name.split()[0] for name, _ in rows}
+
+
 def test_full_license_texts(spark):
     """Whole licences, with an owner filled in and without the advice after the terms."""
     apache, gpl, mozilla = (next(text for name, _, text in KNOWN_TEXTS if name == wanted and "END OF TERMS" in text or name == wanted == "MPL-2.0")
@@ -418,10 +437,20 @@ def test_languages_of_held_out_documents(stored_docs, odd_docs):
     assert language.with_known_language(odd_docs).columns == odd_docs.columns
 
 
+def test_whole_texts_are_learned(spark, monkeypatch):
+    """Long words go in spans of 16 bytes, and the last word of a long text counts too."""
+    monkeypatch.setattr(language, "train", lambda spans, labels, weights: dict(zip(spans, weights, strict=True)))
+    text = " word" * 49_998 + " " + "x" * 20 + "\n\tlast"
+    learned = language.learn_languages(spark.createDataFrame([(0, text, "en"), (1, " ", "en"), (7, "", "de")], "doc_id long, text string, lang string"))
+    assert learned == {b"word": 49_998 * 20_000, b"x" * 16: 20_000, b"xxxx": 20_000, b"last": 20_000}
+
+
 def test_rare_languages_are_learned(spark, monkeypatch):
-    monkeypatch.setattr(language, "train", lambda texts, labels: Counter(labels))
+    monkeypatch.setattr(language, "train", lambda spans, labels, weights: list(zip(spans, labels, weights, strict=True)))
     docs = spark.range(6000).selectExpr("id as doc_id", "concat('text ', id) as text", "case when id < 9 then 'fr' when id < 2000 then 'de' else 'en' end as lang")
-    drawn = language.learn_languages(docs, 100)
+    learned = language.learn_languages(docs, 100)
+    assert {weight for span, _, weight in learned if span != b"text"} == {language.WORD_WEIGHT // 2}
+    drawn = Counter(lang for span, lang, _ in learned if span != b"text")
     assert drawn["fr"] == docs.where("lang = 'fr'").where(~language.held_out()).count() > 0
     assert sum(drawn.values()) == 100 and min(drawn["de"], drawn["en"]) > 25
 
