@@ -84,10 +84,21 @@ def listing_catalogue_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(candidates, "title").select("title", "title_id", "n_pages")
 
 
-def matched_keys(listed: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """``(title_id, page_id)`` pairs: a page lists a title stored with the key."""
+def pages_per_key(listed: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``(title_id, n_pages)``: the distinct pages that list any title stored with the key.
+
+    Pages are counted once for each title, or set of titles, that keys have, never
+    once more for each key: a title can be on most pages and belong to many keys.
+    """
     pages = listed.select("title", "page_id").distinct()
-    return pages.join(catalogue_titles(catalogue), "title").select("title_id", "page_id").distinct()
+    counts = pages.groupBy("title").agg(F.count(F.lit(1)).alias("n_pages"))
+    keys = catalogue_titles(catalogue).join(counts, "title").groupBy("title_id").agg(
+        F.array_sort(F.collect_list("title")).alias("titles"), F.max("n_pages").alias("n_pages"))
+    several = keys.where(F.size("titles") > 1).select("title_id", "titles")
+    together = several.select("titles").distinct().select("titles", F.explode("titles").alias("title")).join(
+        pages, "title").groupBy("titles").agg(F.count_distinct("page_id").alias("n_pages"))
+    return keys.where(F.size("titles") == 1).select("title_id", "n_pages").unionByName(
+        several.join(together, "titles").select("title_id", "n_pages"))
 
 
 def matched_details_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +106,7 @@ def matched_details_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalogue = read_table(spark, tables_dir, "catalogue")
     details = read_table(spark, tables_dir, "movie_details")
     responses = read_table(spark, tables_dir, "api_responses")
-    per_key = matched_keys(_listed(spark, tables_dir), catalogue).groupBy("title_id").agg(
-        F.count(F.lit(1)).alias("n_pages"))
+    per_key = pages_per_key(_listed(spark, tables_dir), catalogue)
     backlog = backlog_keys(catalogue, details, responses)
     return per_key.join(backlog, "title_id", "left_semi").select(
         "title_id", "n_pages", request_url("title_id").alias("request_url"))
