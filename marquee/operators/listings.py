@@ -1,9 +1,11 @@
 """Listing extraction from fetched cinema pages.
 
-Pages are parsed where they are stored: ``mapInPandas`` hands Arrow batches
+Pages are parsed where they are stored: ``mapInArrow`` hands Arrow batches
 of ``(key columns, html)`` to the per-page selector, which emits one row per
 matching element. Only the needed columns cross into Python, and pages that
-cannot list anything are filtered out in the JVM first.
+cannot list anything are filtered out in the JVM first. One page at a time is
+decoded, and its rows leave a few hundred pages later, so a task holds little
+more than the batch it was handed.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from marquee.operators.parallelism import spread
 
 LISTING_TAG = "div"
 LISTING_CLASS = "poster__footer"
+PAGES = 256  # pages between two batches of rows
 
 
 def select_page_elements(pages: DataFrame, carry: list[str], html: str = "html",
@@ -36,19 +39,21 @@ def select_page_elements(pages: DataFrame, carry: list[str], html: str = "html",
     out_schema = StructType(carried + [StructField("pos", IntegerType(), False),
                                        StructField("depth", IntegerType(), False),
                                        StructField("text", StringType(), True)])
-    names = list(carry)
 
     def extract(batches):
-        import pandas as pd
+        import pyarrow as pa
         for batch in batches:
-            rows = []
-            for record in batch.itertuples(index=False, name=None):
-                *keys, page = record
-                for pos, depth, text in select_elements(page, tag, class_token):
-                    rows.append((*keys, pos, depth, text))
-            yield pd.DataFrame.from_records(rows, columns=[*names, "pos", "depth", "text"])
-
-    return source.mapInPandas(extract, out_schema).withColumns({c: F.timestamp_micros(c) for c in times})
+            for start in range(0, batch.num_rows, PAGES):
+                part = batch.slice(start, PAGES)
+                found = [(row, *element) for row, page in enumerate(part.column(len(carry)))
+                         for element in select_elements(page.as_py(), tag, class_token)]
+                row, pos, depth, text = zip(*found, strict=True) if found else ((),) * 4
+                keys = part.select(range(len(carry))).take(pa.array(row, pa.int32()))
+                yield pa.RecordBatch.from_arrays(
+                    [*keys.columns, pa.array(pos, pa.int32()), pa.array(depth, pa.int32()), pa.array(text, pa.string())],
+                    names=out_schema.names)
+
+    return source.mapInArrow(extract, out_schema).withColumns({c: F.timestamp_micros(c) for c in times})
 
 
 def listed_titles(pages: DataFrame, carry: list[str] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ def _plan(df):
 
 
 def _python_steps(plan):
-    return len(re.findall(r"MapInPandas|ArrowEvalPython|BatchEvalPython", plan))
+    return len(re.findall(r"MapInPandas|MapInArrow|ArrowEvalPython|BatchEvalPython", plan))
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def test_catalogue_jobs_run_no_python(spark, folder):
                          ids=lambda j: j.__name__)
 def test_listing_jobs_parse_pages_once(spark, folder, job):
     plan = _plan(job(spark, folder))
-    assert plan.count("MapInPandas") == 1
+    assert plan.count("MapInArrow") == 1
     assert len(re.findall(r"FileScan parquet [^\n]*listing_pages", plan)) == 1
 
 
@@ -48,9 +48,9 @@ def test_reports_store_parsed_pages_and_never_gather_titles_by_cinema(spark, fol
 
     monkeypatch.setattr(listings, "listed_titles", counted)
     result = job(spark, folder)
-    assert len(parsed) == 1 and _plan(parsed[0]).count("MapInPandas") == 1
+    assert len(parsed) == 1 and _plan(parsed[0]).count("MapInArrow") == 1
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "MapInPandas" not in plan and "listing_pages" not in plan
+    assert "MapInPandas" not in plan and "MapInArrow" not in plan and "listing_pages" not in plan
     lines = plan.split("\n")
     by_cinema = [i for i, line in enumerate(lines) if re.search(r"hashpartitioning\(cinema_id#\d+, \d+\)", line)]
     # What is gathered by cinema alone is pages, or films already matched to their ratings.
