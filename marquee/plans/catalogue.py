@@ -76,9 +76,13 @@ RENAME_COLUMNS_SQL = "SELECT * RENAME (titleId AS title_id) FROM title_akas"
 
 
 def new_rows_anti_join_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw title rows whose key the catalogue does not hold (exact comparison)."""
+    """Raw title rows whose key the catalogue does not hold (exact comparison).
+
+    A tenth of the raw rows can share one key, so the catalogue's keys are hashed
+    and the rows stream past them: a sort would gather all rows of a key in one task's memory.
+    """
     left = T.rename_columns(_akas(spark, tables_dir), {"titleId": "title_id"})
-    catalogue = read_table(spark, tables_dir, "catalogue")
+    catalogue = read_table(spark, tables_dir, "catalogue").hint("shuffle_hash")
     return new_rows_anti_join(left, catalogue, "title_id").select(
         "title_id", "title", "src_file", "line_no")
 

@@ -75,3 +75,8 @@ def test_scans_read_only_needed_columns(spark, folder):
 def test_stage_counts_scan_raw_rows_once(spark, folder):
     plan = _plan(catalogue.stage_counts(spark, folder))
     assert len(re.findall(r"FileScan parquet [^\n]*title_akas", plan)) == 1
+
+
+def test_raw_rows_are_not_sorted_to_find_new_keys(spark, folder):
+    plan = _plan(catalogue.new_rows_anti_join_rows(spark, folder))
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
