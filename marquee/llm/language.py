@@ -26,7 +26,6 @@ WORD_WEIGHT = 1_000_000_000
 SPAN = 16
 HIDDEN = 8
 STEPS = 400
-CHUNK = 1 << 22
 SEEN_SPANS = 1_000_000
 BATCH = 400
 UNKNOWN = "und"
@@ -246,7 +245,7 @@ def label_languages(docs: DataFrame, network: Network | None = None) -> DataFram
     def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names, seen = pa.array(shared.value.languages, pa.string()), Seen(len(shared.value.languages))
         for texts in batches:
-            parts = chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text", CHUNK)
+            parts = chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
             found = np.concatenate([np.zeros((0, len(names))), *(
                 document_probabilities(shared.value, part.column("text"), seen) for part in parts)])
             yield pa.StructArray.from_arrays([names.take(pa.array(found.argmax(axis=1))), pa.array(found.max(axis=1))], ["lang", "score"])

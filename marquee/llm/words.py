@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -78,9 +78,12 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
     """A 64-bit hash of each word's bytes, A-Z lower-cased if asked."""
-    values = (_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values * _power(_BASE, len(data)), out=sums[1:])
+    values = sums[1:]  # all steps work in place: an array of 8 bytes for each byte of text is large
+    values[:] = _LOWER[data] if lower else data
+    values += np.uint64(1)
+    values *= _power(_BASE, len(data))
+    np.cumsum(values, out=values)
     return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
 
 

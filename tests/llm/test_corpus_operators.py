@@ -461,3 +461,19 @@ def test_empty_tables(spark, odd_docs):
                      mixing.mixture, mixing.mixed_rows, sharding.assign_shards, sharding.with_shards, line_frequency.judge_lines,
                      licenses.scan_licenses, language.label_languages, language.with_known_language):
         assert operator(none).count() == 0
+
+
+def test_hashing_words_takes_little_memory():
+    import tracemalloc
+
+    import numpy as np
+
+    from marquee.llm.words import word_bounds, word_hashes
+    data = np.frombuffer(b"abcdefg " * (1 << 17), np.uint8)
+    starts, ends, _ = word_bounds(data, np.array([0, len(data)]))
+    word_hashes(data, starts, ends)  # the powers stay in memory
+    tracemalloc.start()
+    word_hashes(data, starts, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * len(data)
