@@ -247,6 +247,23 @@ def test_details_stream_lands_once_across_a_replay(spark, tmp_dir):
     assert [r.title_id for r in quarantined.collect()] == ["tt3"]
 
 
+def test_details_stream_broadcasts_no_keys(spark, tmp_dir, monkeypatch):
+    plans, join = [], jobs.new_rows_anti_join
+
+    def seen(*args):
+        new = join(*args)
+        plans.append(new._jdf.queryExecution().executedPlan().toString())
+        return new
+
+    monkeypatch.setattr(jobs, "new_rows_anti_join", seen)
+    _responses(spark, [(1, "tt1", 1, 200, MOVIE % ("first", "tt1"))]).write.parquet(f"{tmp_dir}/landing/day")
+    table = _table(spark, tmp_dir, spark.createDataFrame([], MOVIE_DETAILS))
+    jobs.details_land_stream(spark, f"{tmp_dir}/landing/*", API_RESPONSES, table, f"{tmp_dir}/landed",
+                             f"{tmp_dir}/quarantine", f"{tmp_dir}/cp", files_per_batch=100).awaitTermination()
+    assert plans and all(plan.count("ShuffledHashJoin") == 2 and "Broadcast" not in plan for plan in plans)
+    assert [r.IMDBID for r in spark.table(table).collect()] == ["tt1"]
+
+
 def test_ingest_logs_stage_counts_without_an_extra_pass(spark, tmp_dir, caplog):
     import logging
     akas = _akas(spark, [("tt0000001", "a", "1", "f1", 1, T0), ("tt0000001", "b", "1", "f1", 2, T0),
