@@ -413,15 +413,17 @@ def title_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per validated title key, how many raw rows, distinct titles, regions and languages it has.
 
     Keys with few alternate titles or many conflicting ones stand out; all
-    raw rows count, original or not. Rows that repeat are first reduced to one
-    each, since counting three columns' distinct values triples what goes in.
+    raw rows count, original or not. Rows are dealt out by key and file before
+    anything is grouped: a well compressed file holds millions of rows in one
+    scan task, whose groups would all be in memory at once, and a key with a
+    tenth of all rows is in many files.
     """
-    akas = _akas(spark, tables_dir).withColumn("title_id", validated_key("titleId")).where(
-        F.col("title_id").isNotNull())
-    distinct = akas.groupBy("title_id", "title", "region", "language").agg(
-        F.count(F.lit(1)).alias("n"), F.bool_or(is_original("isOriginalTitle")).alias("original"))
-    return distinct.groupBy("title_id").agg(
-        F.sum("n").alias("n_rows"), F.count_distinct("title").alias("n_titles"),
+    akas = _akas(spark, tables_dir).select(
+        validated_key("titleId").alias("title_id"), "title", "region", "language",
+        is_original("isOriginalTitle").alias("original"), "src_file").where(F.col("title_id").isNotNull())
+    dealt = akas.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "title_id", "src_file")
+    return dealt.groupBy("title_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("title").alias("n_titles"),
         F.count_distinct("region").alias("n_regions"), F.count_distinct("language").alias("n_languages"),
         F.bool_or("original").alias("has_original"))
 

@@ -80,3 +80,8 @@ def test_stage_counts_scan_raw_rows_once(spark, folder):
 def test_raw_rows_are_not_sorted_to_find_new_keys(spark, folder):
     plan = _plan(catalogue.new_rows_anti_join_rows(spark, folder))
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+def test_title_coverage_deals_rows_out_before_it_groups_them(spark, folder):
+    plan = catalogue.title_coverage(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [title_id" in plan.rpartition("Aggregate [")[2]
