@@ -275,3 +275,12 @@ def test_ingest_logs_stage_counts_without_an_extra_pass(spark, tmp_dir, caplog):
     message = next(r.getMessage() for r in caplog.records if "stage counts" in r.getMessage())
     assert "'raw': 5" in message and "'original': 4" in message and "'valid': 3" in message
     assert "'unique': 2" in message and "'new': 1" in message
+
+
+def test_a_batch_of_titles_meets_the_catalogue_by_hash(spark):
+    akas = _akas(spark, [("tt0000001", "old", "1", "f1", 1, T0), ("tt0000002", "later", "1", "f2", 1, T0),
+                         ("tt0000002", "new", "1", "f1", 2, T0)])
+    rows = jobs.new_titles(akas, spark.createDataFrame([("tt0000001", "stored", T0)], CATALOGUE))
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan and "SortMergeJoin" not in plan
+    assert [tuple(r) for r in rows.collect()] == [("tt0000002", "new", "f1")]
